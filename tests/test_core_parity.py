@@ -1,0 +1,23 @@
+"""The snapshots, weather snapshot and mart agree with their SQL statements."""
+
+import pytest
+
+from martwright.plans import mart, snapshots
+from martwright.plans.reference_sql import reference_sql
+from tests.compare import assert_same, rows_of_duck, rows_of_spark
+
+CASES = {
+    "snapshot_transactions": snapshots.snapshot_transactions,
+    "snapshot_stores": snapshots.snapshot_stores,
+    "snapshot_products": snapshots.snapshot_products,
+    "weather_snapshot": snapshots.current_weather,
+    "sales_weather_mart": mart.daily_mart,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql(spark, duck, sf001, name):
+    got = rows_of_spark(CASES[name](spark, sf001))
+    want = rows_of_duck(duck, reference_sql(name))
+    assert got, "expected rows"
+    assert_same(got, want)
