@@ -39,3 +39,13 @@ def tiny() -> str:
 @pytest.fixture(scope="session")
 def duck(sf001):
     return duck_connection(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_connection(odd)
