@@ -71,17 +71,28 @@ def leading_folder(path: Column | str) -> Column:
 
 
 def batch_of(path: Column | str, prefix: str) -> Column:
-    """Batch name of a file: its leading folder when it is ``<prefix>_<stamp>``, else NULL."""
-    folder = leading_folder(path)
-    return F.when(folder.rlike(f"^{prefix}_{STAMP}$") & stamp_time(folder).isNotNull(), folder)
+    """Batch name of a file: its leading folder when it is ``<prefix>_<stamp>`` with a
+    valid stamp, else NULL."""
+    name = batch_name_of(path, prefix)
+    return F.when(stamp_time(name).isNotNull(), name)
+
+
+def batch_name_of(path: Column | str, prefix: str) -> Column:
+    """The leading folder when it has the form ``<prefix>_<stamp>`` (stamp not yet
+    checked as a real time), else NULL.  A single anchored pattern."""
+    name = F.regexp_extract(col_of(path), f"^({prefix}_{STAMP})(/|$)", 1)
+    return F.when(name != "", name)
 
 
 def stamp_time(name: Column | str) -> Column:
-    """The ``yyyy-MM-dd_HH-mm-ss`` stamp at the end of a batch name as ``timestamp_ntz``; NULL if absent or invalid."""
-    n = col_of(name)
-    found = F.regexp_extract(n, f"({STAMP})$", 1)
-    as_text = F.regexp_replace(found, r"^(.{10})_(..)-(..)-(..)$", "$1 $2:$3:$4")
-    return F.when(found != "", as_text.try_cast("timestamp_ntz"))
+    """The ``yyyy-MM-dd_HH-mm-ss`` stamp at the end of a batch name as ``timestamp_ntz``; NULL if absent or invalid.
+
+    One anchored pattern check on the last 19 characters, then plain
+    substring work and a cast, so the per-row cost stays low.
+    """
+    tail = F.substring(col_of(name), -19, 19)
+    as_text = F.concat(F.substring(tail, 1, 10), F.lit(" "), F.translate(F.substring(tail, 12, 8), "-", ":"))
+    return F.when(tail.rlike(f"^{STAMP}$"), as_text.try_cast("timestamp_ntz"))
 
 
 def stamp_prefix(name: Column | str) -> Column:

@@ -15,33 +15,44 @@ from pyspark.sql import functions as F
 
 from martwright.contracts import CUSTOMERS, DISCOUNTS, EMPLOYEES, PRODUCTS, RAW_TABLE, STORES, TRANSACTIONS, TableContract
 from martwright.functions.geo import coordinate_key
-from martwright.functions.parse import batch_of, stamp_time
+from martwright.functions.parse import batch_name_of, stamp_time
 from martwright.functions.weather import HOURLY_SERIES, daily_values, parse_payload
 from martwright.operators.conform import conform, typed_column
 from martwright.operators.dedup import distinct_latest, latest_per_key
 from martwright.sources.tables import read_table
 
 
-def typed_batches(raw: DataFrame, contract: TableContract) -> DataFrame:
-    """Stamped rows of a drop, normalised and typed, with ``batch_id`` and ``batch_time``."""
+def typed_batches(raw: DataFrame, contract: TableContract, stamped_only: bool = True) -> DataFrame:
+    """Rows of a drop, normalised and typed, with ``batch_id`` and ``batch_time``.
+
+    With ``stamped_only`` rows of unstamped files are removed; otherwise they
+    are kept with NULL ``batch_time``.
+    """
     conformed = conform(raw, contract, keep=("src_file",))
-    batch = batch_of("src_file", contract.prefix)
-    return (
-        conformed.select(*[typed_column(f, contract).alias(f.name) for f in contract.fields],
-                         batch.alias("batch_id"))
-        .where(F.col("batch_id").isNotNull())
-        .withColumn("batch_time", stamp_time("batch_id"))
-    )
+    typed = conformed.select(*[typed_column(f, contract).alias(f.name) for f in contract.fields],
+                             batch_name_of("src_file", contract.prefix).alias("batch_id"))
+    typed = typed.withColumn("batch_time", stamp_time("batch_id"))
+    return typed.where(F.col("batch_time").isNotNull()) if stamped_only else typed
 
 
 def snapshot(raw: DataFrame, contract: TableContract) -> DataFrame:
     """Latest typed row per contract key; a table without a key keeps one row per
-    distinct business content, carrying its latest batch."""
-    typed = typed_batches(raw, contract)
+    distinct business content, carrying its latest batch.
+
+    Rows of unstamped files take part with a NULL batch time, which orders
+    lowest: they can only be kept for a key that has no stamped row at all,
+    and such keys are removed from the result.  Filtering after the
+    reduction rather than before it is the same result, and the stamp is
+    parsed once per row instead of once in the filter and again in the
+    projection.
+    """
+    typed = typed_batches(raw, contract, stamped_only=False)
     if contract.key:
-        return latest_per_key(typed, contract.key, ["batch_time", *contract.columns, "batch_id"])
-    latest = distinct_latest(typed, contract.columns, ["batch_time", "batch_id"])
-    return latest.select(*contract.columns, "batch_id", "batch_time")
+        latest = latest_per_key(typed, contract.key, ["batch_time", *contract.columns, "batch_id"])
+    else:
+        latest = distinct_latest(typed, contract.columns, ["batch_time", "batch_id"]).select(
+            *contract.columns, "batch_id", "batch_time")
+    return latest.where(F.col("batch_time").isNotNull())
 
 
 def snapshot_of(spark: SparkSession, tables_dir: str, contract: TableContract) -> DataFrame:
