@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.contracts import PRODUCTS, STORES, TRANSACTIONS
 from martwright.functions.geo import coordinate_key, store_tier
 from martwright.plans import snapshots as snap
 
@@ -87,16 +88,25 @@ def sales_weather_mart(tx: DataFrame, stores: DataFrame, products: DataFrame, we
     return joined.select(first, *MART_COLUMNS)
 
 
-def mart_from_tables(spark: SparkSession, tables_dir: str, grain: str = "day") -> DataFrame:
-    return sales_weather_mart(
-        snap.snapshot_transactions(spark, tables_dir),
-        snap.snapshot_stores(spark, tables_dir),
-        snap.snapshot_products(spark, tables_dir),
-        snap.current_weather(spark, tables_dir),
-        grain,
+# Columns of each snapshot that the star join and the mart read.
+LINE_COLUMNS = ("trn_invc_id", "trn_line", "trn_date", "trn_qty", "trn_line_ttl", "str_id", "trn_prd_id")
+STORE_COLUMNS = ("str_id", "str_city", "str_cntry", "str_emply_num", "str_lat", "str_lon")
+PRODUCT_COLUMNS = ("prd_id", "prd_ctgry")
+
+
+def star_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The transaction, store and product snapshots restricted to what the star join reads."""
+    return (
+        snap.snapshot_of(spark, tables_dir, TRANSACTIONS, LINE_COLUMNS),
+        snap.snapshot_of(spark, tables_dir, STORES, STORE_COLUMNS),
+        snap.snapshot_of(spark, tables_dir, PRODUCTS, PRODUCT_COLUMNS),
     )
 
 
+def mart_from_tables(spark: SparkSession, tables_dir: str, grain: str = "day") -> DataFrame:
+    return sales_weather_mart(*star_inputs(spark, tables_dir), snap.current_weather(spark, tables_dir), grain)
+
+
 def daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily sales and weather mart over a folder of raw tables."""
     return mart_from_tables(spark, tables_dir, "day")

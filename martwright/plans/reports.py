@@ -41,8 +41,18 @@ def ntz_seconds(c: Column | str) -> Column:
 
 
 def _tables(spark: SparkSession, tables_dir: str):
-    return (snap.snapshot_transactions(spark, tables_dir), snap.snapshot_stores(spark, tables_dir),
-            snap.snapshot_products(spark, tables_dir))
+    return mart.star_inputs(spark, tables_dir)
+
+
+def _tx(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The transaction snapshot restricted to ``columns`` (and the key)."""
+    return snap.snapshot_of(spark, tables_dir, TRANSACTIONS, columns)
+
+
+def _keys(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The ids present in a dimension snapshot."""
+    contract = RETAIL[name]
+    return snap.snapshot_of(spark, tables_dir, contract, contract.key)
 
 
 # Sales reports.
@@ -107,7 +117,8 @@ def temperature_band_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def returns_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx, _, products = _tables(spark, tables_dir)
+    tx = _tx(spark, tables_dir, "trn_prd_id", "trn_date", "trn_qty", "trn_line_ttl", "trn_type")
+    products = snap.snapshot_of(spark, tables_dir, RETAIL["products"], mart.PRODUCT_COLUMNS)
     p = products.select(F.col("prd_id").alias("trn_prd_id"), F.col("prd_ctgry").alias("product_category"))
     lines = tx.where(F.col("trn_date").isNotNull()).join(p, "trn_prd_id")
     ret = _is_return()
@@ -134,7 +145,7 @@ def invoice_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def line_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx = snap.snapshot_transactions(spark, tables_dir)
+    tx = _tx(spark, tables_dir, "trn_qty", "trn_unit_prc", "trn_dscnt", "trn_line_ttl")
     expected = F.round(F.col("trn_qty").cast("decimal(10,0)") * F.col("trn_unit_prc") * (F.lit(1) - F.col("trn_dscnt")), 2
                        ).cast(DEC)
     rows = tx.select("trn_invc_id", "trn_line", "trn_line_ttl", expected.alias("expected"))
@@ -144,12 +155,12 @@ def line_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx = snap.snapshot_transactions(spark, tables_dir)
+    tx = _tx(spark, tables_dir, "str_id", "trn_prd_id", "cstmr_id", "emply_id")
     refs = [
-        ("store", "str_id", snap.snapshot_stores(spark, tables_dir).select(F.col("str_id").alias("_id"))),
-        ("product", "trn_prd_id", snap.snapshot_products(spark, tables_dir).select(F.col("prd_id").alias("_id"))),
-        ("customer", "cstmr_id", snap.snapshot_customers(spark, tables_dir).select(F.col("cstmr_id").alias("_id"))),
-        ("employee", "emply_id", snap.snapshot_employees(spark, tables_dir).select(F.col("emply_id").alias("_id"))),
+        ("store", "str_id", _keys(spark, tables_dir, "stores").select(F.col("str_id").alias("_id"))),
+        ("product", "trn_prd_id", _keys(spark, tables_dir, "products").select(F.col("prd_id").alias("_id"))),
+        ("customer", "cstmr_id", _keys(spark, tables_dir, "customers").select(F.col("cstmr_id").alias("_id"))),
+        ("employee", "emply_id", _keys(spark, tables_dir, "employees").select(F.col("emply_id").alias("_id"))),
     ]
     parts = []
     for name, col, known in refs:
@@ -246,7 +257,7 @@ def ledger_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Estimates.
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx = snap.snapshot_transactions(spark, tables_dir).where(F.col("trn_date").isNotNull())
+    tx = _tx(spark, tables_dir, "cstmr_id", "trn_date", "str_id").where(F.col("trn_date").isNotNull())
     return tx.groupBy("str_id", _month("trn_date").alias("sale_month")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("cstmr_id", rsd=0.01).cast("double").alias("customers_est"))
@@ -264,7 +275,7 @@ def invoice_values(tx: DataFrame) -> DataFrame:
 
 
 def approx_basket_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inv = invoice_values(snap.snapshot_transactions(spark, tables_dir))
+    inv = invoice_values(_tx(spark, tables_dir, "str_id", "trn_line_ttl"))
     q = F.percentile_approx(F.col("value").cast("double"), [0.5, 0.9, 0.99], 10000)
     return inv.groupBy("str_id").agg(F.count(F.lit(1)).alias("invoices"), q.alias("q")).select(
         "str_id", "invoices", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
@@ -276,7 +287,7 @@ def approx_top_products(spark: SparkSession, tables_dir: str, top: int = 20) ->
     Counts are exact (a map-side combined count per product), which meets
     any error bound an estimate would be held to.
     """
-    tx = snap.snapshot_transactions(spark, tables_dir)
+    tx = _tx(spark, tables_dir, "trn_prd_id")
     counts = tx.where(F.col("trn_prd_id").isNotNull()).groupBy("trn_prd_id").agg(F.count(F.lit(1)).alias("n"))
     total = tx.agg(F.count(F.lit(1)).alias("total"))
     heavy = counts.join(F.broadcast(total), F.lit(True)).where(F.col("n") * 200 >= F.col("total"))
@@ -350,7 +361,7 @@ def top_products_per_store(spark: SparkSession, tables_dir: str, top: int = 5) -
 
 
 def employee_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx = snap.snapshot_transactions(spark, tables_dir)
+    tx = _tx(spark, tables_dir, "emply_id", "str_id", "trn_line_ttl")
     emp = snap.snapshot_employees(spark, tables_dir).select(
         "emply_id", "emply_name", "emply_pstn", F.col("str_id").alias("home_store"))
     lines = tx.select("emply_id", "str_id", "trn_invc_id", "trn_line_ttl").join(emp, "emply_id")
@@ -361,7 +372,7 @@ def employee_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def currency_sales_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx = snap.snapshot_transactions(spark, tables_dir).where(F.col("trn_date").isNotNull())
+    tx = _tx(spark, tables_dir, "str_id", "trn_crncy", "trn_crncy_sbl", "trn_type", "trn_date", "trn_line_ttl").where(F.col("trn_date").isNotNull())
     kind = F.lower(F.trim("trn_type"))
     return tx.groupBy("str_id", F.upper(F.trim("trn_crncy")).alias("currency"), _month("trn_date").alias("sale_month")).agg(
         F.sum("trn_line_ttl").cast(DEC).alias("sales_total"), F.count_if(kind == "sale").alias("sale_lines"),
@@ -376,12 +387,13 @@ def payment_mix_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx = snap.snapshot_transactions(spark, tables_dir).where(F.col("cstmr_id").isNotNull())
+    tx = _tx(spark, tables_dir, "cstmr_id", "trn_date", "trn_line_ttl", "str_id").where(F.col("cstmr_id").isNotNull())
     per = tx.groupBy("cstmr_id").agg(
         F.count_distinct("trn_invc_id").alias("invoices"), F.count(F.lit(1)).alias("lines"),
         F.sum("trn_line_ttl").cast(DEC).alias("sales_total"), F.min("trn_date").alias("first_purchase"),
         F.max("trn_date").alias("last_purchase"), F.count_distinct("str_id").alias("stores"))
-    cust = snap.snapshot_customers(spark, tables_dir).select("cstmr_id", "cstmr_cntry")
+    cust = snap.snapshot_of(spark, tables_dir, RETAIL["customers"], ("cstmr_id", "cstmr_cntry")).select(
+        "cstmr_id", "cstmr_cntry")
     return per.join(cust, "cstmr_id").select("cstmr_id", "cstmr_cntry", "invoices", "lines", "sales_total",
                                              "first_purchase", "last_purchase", "stores")
 

@@ -10,6 +10,8 @@ unless a later step reads it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def typed_batches(raw: DataFrame, contract: TableContract, stamped_only: bool =
     return typed.where(F.col("batch_time").isNotNull()) if stamped_only else typed
 
 
-def snapshot(raw: DataFrame, contract: TableContract) -> DataFrame:
+def snapshot(raw: DataFrame, contract: TableContract, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest typed row per contract key; a table without a key keeps one row per
     distinct business content, carrying its latest batch.
 
@@ -45,18 +47,30 @@ def snapshot(raw: DataFrame, contract: TableContract) -> DataFrame:
     reduction rather than before it is the same result, and the stamp is
     parsed once per row instead of once in the filter and again in the
     projection.
+
+    ``columns`` restricts a keyed snapshot to the columns a caller reads.
+    Rows are ordered by batch time and then by the columns in table order,
+    so the kept row's first k columns are the greatest of those k columns
+    alone: only the columns up to the last one requested take part, and
+    the scan reads nothing beyond them.
     """
     typed = typed_batches(raw, contract, stamped_only=False)
     if contract.key:
-        latest = latest_per_key(typed, contract.key, ["batch_time", *contract.columns, "batch_id"])
+        order = list(contract.columns)
+        if columns is not None:
+            last = max(order.index(c) for c in [*contract.key, *columns])
+            order = order[:last + 1]
+            typed = typed.select(*order, "batch_id", "batch_time")
+        latest = latest_per_key(typed, contract.key, ["batch_time", *order, "batch_id"])
     else:
         latest = distinct_latest(typed, contract.columns, ["batch_time", "batch_id"]).select(
             *contract.columns, "batch_id", "batch_time")
     return latest.where(F.col("batch_time").isNotNull())
 
 
-def snapshot_of(spark: SparkSession, tables_dir: str, contract: TableContract) -> DataFrame:
-    return snapshot(read_table(spark, tables_dir, RAW_TABLE[contract.name]), contract)
+def snapshot_of(spark: SparkSession, tables_dir: str, contract: TableContract,
+                columns: Sequence[str] | None = None) -> DataFrame:
+    return snapshot(read_table(spark, tables_dir, RAW_TABLE[contract.name]), contract, columns)
 
 
 def parsed_payloads(fetches: DataFrame) -> DataFrame:
