@@ -74,7 +74,7 @@ def batch_of(path: Column | str, prefix: str) -> Column:
     """Batch name of a file: its leading folder when it is ``<prefix>_<stamp>`` with a
     valid stamp, else NULL."""
     name = batch_name_of(path, prefix)
-    return F.when(stamp_time(name).isNotNull(), name)
+    return F.when(stamp_time(name, checked=True).isNotNull(), name)
 
 
 def batch_name_of(path: Column | str, prefix: str) -> Column:
@@ -84,15 +84,18 @@ def batch_name_of(path: Column | str, prefix: str) -> Column:
     return F.when(name != "", name)
 
 
-def stamp_time(name: Column | str) -> Column:
-    """The ``yyyy-MM-dd_HH-mm-ss`` stamp at the end of a batch name as ``timestamp_ntz``; NULL if absent or invalid.
+def stamp_time(name: Column | str, checked: bool = False) -> Column:
+    """The ``yyyy-MM-dd_HH-mm-ss`` stamp at the end of a batch name as ``timestamp_ntz``;
+    NULL if absent or not a real time (``2024-02-30`` is NULL).
 
-    One anchored pattern check on the last 19 characters, then plain
-    substring work and a cast, so the per-row cost stays low.
+    The six fields are read as integers and assembled without parsing text
+    or consulting the session time zone.  ``checked=True`` skips the layout
+    check for names already matched by ``batch_name_of``.
     """
     tail = F.substring(col_of(name), -19, 19)
-    as_text = F.concat(F.substring(tail, 1, 10), F.lit(" "), F.translate(F.substring(tail, 12, 8), "-", ":"))
-    return F.when(tail.rlike(f"^{STAMP}$"), as_text.try_cast("timestamp_ntz"))
+    fields = [F.substring(tail, pos, n).try_cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    ts = F.try_make_timestamp_ntz(*fields)
+    return ts if checked else F.when(tail.rlike(f"^{STAMP}$"), ts)
 
 
 def stamp_prefix(name: Column | str) -> Column:

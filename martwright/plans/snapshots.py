@@ -33,7 +33,7 @@ def typed_batches(raw: DataFrame, contract: TableContract, stamped_only: bool =
     conformed = conform(raw, contract, keep=("src_file",))
     typed = conformed.select(*[typed_column(f, contract).alias(f.name) for f in contract.fields],
                              batch_name_of("src_file", contract.prefix).alias("batch_id"))
-    typed = typed.withColumn("batch_time", stamp_time("batch_id"))
+    typed = typed.withColumn("batch_time", stamp_time("batch_id", checked=True))
     return typed.where(F.col("batch_time").isNotNull()) if stamped_only else typed
 
 

@@ -120,23 +120,31 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def clustered_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Range-partition rows by ``keys`` and then by a hash of the whole row.
+
+    Before a write partitioned by ``keys`` this keeps each key's rows in few
+    tasks, so a small key becomes one file instead of one file per input
+    task, while a key holding a large share of the rows spans several range
+    partitions in proportion to its size instead of landing in one task.
+    """
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return df.repartitionByRange(*[F.col(k) for k in keys], row_hash)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` replacing only the partitions it contains.
 
     Re-running the same batches replaces their partitions instead of adding
     rows a second time, so a retried load is exactly-once per partition.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_by(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
-def split_by_day(df: DataFrame, path: str, day: str = "day", spread: int = 16) -> None:
+def split_by_day(df: DataFrame, path: str, day: str = "day") -> None:
     """Write rows into one folder per ``day`` value (``day=yyyy-MM-dd``); rows
-    with a NULL day must be removed first.
-
-    Rows are clustered by day so each task writes few folders, and every day
-    is spread over up to ``spread`` tasks by a hash of the whole row, so a
-    day holding a large share of the rows never lands in a single task.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
-    df.repartition(F.col(day), salt).write.mode("overwrite").partitionBy(day).parquet(path)
+    with a NULL day must be removed first.  Rows are clustered by day (see
+    ``clustered_by``), so a day is written by few tasks and a very large day
+    by several."""
+    clustered_by(df, [day]).write.mode("overwrite").partitionBy(day).parquet(path)
