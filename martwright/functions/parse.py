@@ -72,30 +72,43 @@ def leading_folder(path: Column | str) -> Column:
 
 def batch_of(path: Column | str, prefix: str) -> Column:
     """Batch name of a file: its leading folder when it is ``<prefix>_<stamp>`` with a
-    valid stamp, else NULL."""
-    name = batch_name_of(path, prefix)
-    return F.when(stamp_time(name, checked=True).isNotNull(), name)
+    valid stamp, else NULL.
+
+    Built from substring and character checks only (no pattern matching),
+    so it stays cheap even where Spark evaluates it more than once per row,
+    as in a filter pushed below the projection that names it.
+    """
+    folder = leading_folder(path)
+    named = folder.startswith(f"{prefix}_") & (F.length(folder) == len(prefix) + 20)
+    return F.when(named & stamp_time(folder).isNotNull(), folder)
 
 
 def batch_name_of(path: Column | str, prefix: str) -> Column:
-    """The leading folder when it has the form ``<prefix>_<stamp>`` (stamp not yet
-    checked as a real time), else NULL.  A single anchored pattern."""
-    name = F.regexp_extract(col_of(path), f"^({prefix}_{STAMP})(/|$)", 1)
-    return F.when(name != "", name)
+    """Same as ``batch_of``; kept as the name used where only the name is needed."""
+    return batch_of(path, prefix)
 
 
 def stamp_time(name: Column | str, checked: bool = False) -> Column:
     """The ``yyyy-MM-dd_HH-mm-ss`` stamp at the end of a batch name as ``timestamp_ntz``;
     NULL if absent or not a real time (``2024-02-30`` is NULL).
 
-    The six fields are read as integers and assembled without parsing text
-    or consulting the session time zone.  ``checked=True`` skips the layout
-    check for names already matched by ``batch_name_of``.
+    The last 19 characters must be digits except for ``- - _ - -`` at the
+    separator positions: removing the digits must leave exactly ``--_--``,
+    and the six fields at their fixed positions must read as integers, which
+    together pin the layout.  The fields are assembled into a timestamp
+    without parsing text or consulting the session time zone.
+    ``checked=True`` skips the layout test for names already known to be
+    batch names.
     """
-    tail = F.substring(col_of(name), -19, 19)
-    fields = [F.substring(tail, pos, n).try_cast("int") for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    n = col_of(name)
+    tail = F.substring(n, -19, 19)
+    fields = [F.substring(tail, pos, size).try_cast("int")
+              for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     ts = F.try_make_timestamp_ntz(*fields)
-    return ts if checked else F.when(tail.rlike(f"^{STAMP}$"), ts)
+    if checked:
+        return ts
+    layout = (F.length(n) >= 19) & (F.translate(tail, "0123456789", "") == "--_--")
+    return F.when(layout, ts)
 
 
 def stamp_prefix(name: Column | str) -> Column:
