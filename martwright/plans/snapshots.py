@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.contracts import CUSTOMERS, DISCOUNTS, EMPLOYEES, PRODUCTS, RAW_TABLE, STORES, TRANSACTIONS, TableContract
 from martwright.functions.geo import coordinate_key
-from martwright.functions.parse import batch_name_of, stamp_time
+from martwright.functions.parse import leading_folder, stamp_time
 from martwright.functions.weather import HOURLY_SERIES, daily_values, parse_payload
 from martwright.operators.conform import conform, typed_column
 from martwright.operators.dedup import distinct_latest, latest_per_key
@@ -27,13 +27,18 @@ from martwright.sources.tables import read_table
 def typed_batches(raw: DataFrame, contract: TableContract, stamped_only: bool = True) -> DataFrame:
     """Rows of a drop, normalised and typed, with ``batch_id`` and ``batch_time``.
 
-    With ``stamped_only`` rows of unstamped files are removed; otherwise they
-    are kept with NULL ``batch_time``.
+    The leading folder is projected once as a column and the stamp is read
+    from that column, so the batch test is not repeated inside every
+    expression that uses it.  With ``stamped_only`` rows of unstamped files
+    are removed; otherwise they are kept with NULL ``batch_time``.
     """
     conformed = conform(raw, contract, keep=("src_file",))
     typed = conformed.select(*[typed_column(f, contract).alias(f.name) for f in contract.fields],
-                             batch_name_of("src_file", contract.prefix).alias("batch_id"))
-    typed = typed.withColumn("batch_time", stamp_time("batch_id", checked=True))
+                             leading_folder("src_file").alias("_folder"))
+    named = F.col("_folder").startswith(f"{contract.prefix}_") & (F.length("_folder") == len(contract.prefix) + 20)
+    typed = typed.withColumn("batch_time", F.when(named, stamp_time("_folder")))
+    typed = typed.select(*contract.columns, F.when(F.col("batch_time").isNotNull(), F.col("_folder")).alias("batch_id"),
+                         "batch_time")
     return typed.where(F.col("batch_time").isNotNull()) if stamped_only else typed
 
 
