@@ -10,6 +10,8 @@ from martwright.sources.tables import read_table, run_folder
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Off: each of many small stores would reserve megabytes of disk for its logs.
+RESERVE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 
 
 def update_state(spark: SparkSession, arrivals: str, schema, work: str) -> None:
@@ -21,8 +23,9 @@ def update_state(spark: SparkSession, arrivals: str, schema, work: str) -> None:
     with new files continue it.  Rows of one digest are combined in each task
     before the shuffle.
     """
-    before = spark.conf.get(STATE_STORE)
+    before = {k: spark.conf.get(k, None) for k in (STATE_STORE, RESERVE)}
     spark.conf.set(STATE_STORE, ROCKSDB)
+    spark.conf.set(RESERVE, "false")
     try:
         stream = spark.readStream.schema(schema).parquet(arrivals)
         state = stream.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"), F.max("doc_id").alias("keep_id"),
@@ -31,7 +34,8 @@ def update_state(spark: SparkSession, arrivals: str, schema, work: str) -> None:
          .foreachBatch(lambda rows, n: rows.write.mode("overwrite").parquet(f"{work}/state/batch={n}"))
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def current_state(spark: SparkSession, work: str) -> DataFrame:
