@@ -78,7 +78,7 @@ def laid_out(texts) -> tuple[TextHashes, np.ndarray, np.ndarray]:
     return TextHashes(np.frombuffer(b"".join(texts), np.uint8)), ends - [len(t) for t in texts], ends
 
 
-def parts(rows: pd.DataFrame, most: int = 32 << 20):
+def parts(rows: pd.DataFrame, most: int = 2 << 20):
     """Slices of a batch with about ``most`` bytes of text, which bounds the memory of hashing."""
     group = (rows["text"].map(len).cumsum() // most).to_numpy()
     for g in np.unique(group):
