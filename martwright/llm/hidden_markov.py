@@ -48,16 +48,15 @@ class Vocabulary:
         group[own:] = min(own, len(listed)) + which
         self.tail = min(own, len(listed)) + len(powers)
         self.size = self.tail + 1
-        mass = np.bincount(group, counts, self.size)
+        mass = np.bincount(group, counts, self.size).astype(float)
         self.total, self.distinct = total, distinct
         self.tail_mass = total - int(counts.sum()) + 0.1 * (distinct - len(listed) + 1)
         mass[self.tail] = self.tail_mass
-        self.share = mass / mass.sum()
-        inner, base = np.log10(counts / mass[group]), self.base(counts)
-        self.known = {w: (g, i, b) for (w, _), g, i, b in zip(listed, group.tolist(), inner.tolist(), base.tolist())}
-
-    def base(self, count):
-        return np.log10((count + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
+        self.share = mass / max(mass.sum(), 0.1)
+        # One more entry, for all other words: their counts are joined later.
+        self.symbol = np.append(group, self.tail).astype("<i4")
+        self.inner, self.base = np.append(np.log10(counts / mass[group]), 0), np.append(np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1))), 0)
+        self.place = {w: i for i, (w, _) in enumerate(listed)}
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -66,14 +65,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def to_symbols(batches):
         v = shared.value
-        known, tail = v.known, (v.tail, 0.0, 0.0)
+        place, other = v.place, len(v.place)
         for rows in batches:
             out = []
             for text in rows["text"]:
                 words = words_of(text)
-                found = np.array([known.get(w, tail) for w in words])
-                rest = Counter(w for w in words if w not in known)
-                out.append((found[:, 0].astype("<i4").tobytes(), len(words), found[:, 1].sum(), found[:, 2].sum(), list(rest.keys()), list(rest.values())))
+                at = np.array([place.get(w, other) for w in words])
+                rest = Counter(words[i] for i in np.flatnonzero(at == other))
+                out.append((v.symbol[at].tobytes(), len(words), v.inner[at].sum(), v.base[at].sum(), list(rest.keys()), list(rest.values())))
             yield pd.concat([rows.drop(columns="text"), pd.DataFrame(out, columns=["symbols", "n_tokens", "inner", "base", "rest", "times"])], axis=1)
 
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.drop("text").schema)
@@ -94,8 +93,12 @@ class HiddenMarkov:
 
     @classmethod
     def from_uses(cls, start: np.ndarray, move: np.ndarray, emit: np.ndarray, share: np.ndarray) -> HiddenMarkov:
-        """Normalised expected counts; a little of the overall distribution keeps every symbol possible."""
-        emit = emit + share[:, None] * (1 + 0.001 * emit.sum(axis=0))
+        """Normalised expected counts, a twentieth of them by the overall distribution, which keeps every symbol possible.
+
+        Words that no list holds, new ones above all, keep at least their overall share in every state.
+        """
+        emit = emit + share[:, None] * (1 + 0.05 * emit.sum(axis=0))
+        emit[-1] = np.maximum(emit[-1], share[-1] * emit.sum(axis=0))
         return cls((start + 1) / (start + 1).sum(), (move + 1) / (move + 1).sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
     @staticmethod
@@ -179,7 +182,7 @@ def train(encoded: DataFrame, share: np.ndarray, states: int, passes: int, seed:
     return model
 
 
-def score_texts(docs: DataFrame, held_out: Column, states: int = 8, passes: int = 4, own: int = 20_000, listed: int = 300_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, states: int = 8, passes: int = 4, own: int = 20_000, listed: int = 60_000) -> DataFrame:
     """Score whole texts with a model learned from those that are not ``held_out``.
 
     The ``own`` most frequent words are symbols of the model.  The counts of the

@@ -23,8 +23,8 @@ def pieces_of(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
         encoder, end = WordEncoder(tokenizer_file), np.array([END], "<u4").tobytes()
         for rows in batches:
             out = []
-            for row, doc_id, text in rows.itertuples(index=False):
-                ids = encoder.encoded(text) + end
+            for row, doc_id, ids in zip(rows["row"], rows["doc_id"], encoder.encode_all(rows["text"])):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((row, doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -30,7 +30,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> Data
         encoder, end = WordEncoder(tokenizer_file, special_as_text=True), END_ID.to_bytes(ID_BYTES, "little")
         for rows in batches:
             # The last byte of the end id is zero; the writer adds it as its line separator.
-            yield pd.DataFrame({"ids": [(encoder.encoded(t) + end)[:-1] for t in rows["text"]]})
+            yield pd.DataFrame({"ids": [(ids + end)[:-1] for ids in encoder.encode_all(rows["text"])]})
 
     ordered = texts.repartitionByRange(*keys).sortWithinPartitions(*keys).select("text")
     (ordered.mapInPandas(encode, "ids binary").select(F.col("ids").cast("string"))

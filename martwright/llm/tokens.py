@@ -14,28 +14,42 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+#: Stands between chunks that are encoded in one call; always one id of its own.
+MARK, MARK_ID = "<|endoftext|>", 49407
+
+
 class WordEncoder(dict):
     """Maps a chunk of text without white space to its ids as little-endian unsigned 32-bit bytes.
 
     For tokenizers that drop white space, the ids of a text are those of its
     chunks in order.  The memory of chunks is emptied when it holds ``limit``.
+    With ``special_as_text`` the names of special tokens in a text are plain text.
     """
 
     def __init__(self, tokenizer_file: str, special_as_text: bool = False, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = special_as_text
+        self.single, self.joined = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        self.single.encode_special_tokens = special_as_text
         self.limit = limit
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(chunk) <= 64:
-            self[chunk] = ids
-        return ids
-
-    def encoded(self, text: str | None) -> bytes:
+        return np.array(self.single.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encode new chunks many at a time."""
+        for i in range(0, len(chunks), 2_000):
+            some = chunks[i:i + 2_000]
+            ids = np.array(self.joined.encode(MARK.join(some), add_special_tokens=False).ids, "<u4")
+            at = np.flatnonzero(ids == MARK_ID)
+            self.update(zip(some, (x[1:].tobytes() if k else x.tobytes() for k, x in enumerate(np.split(ids, at)))))
+
+    def encode_all(self, texts) -> list[bytes]:
+        """The ids of each text."""
         if len(self) > self.limit:
             self.clear()
-        return b"".join(map(self.__getitem__, (text or "").translate(BREAKS).split(" ")))
+        split = [(t or "").translate(BREAKS).split(" ") for t in texts]
+        new = {c for chunks in split for c in chunks if c not in self}
+        self.learn([c for c in new if len(c) <= 64 and "<|" not in c])
+        return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
