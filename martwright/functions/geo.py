@@ -21,7 +21,7 @@ def exact_coordinate(c: Column | str) -> Column:
     away from zero, so a value that passed through 32-bit float lands on the
     same 6-decimal number as the store's text when they agree to 6 places.
     """
-    return col_of(c).cast("decimal(9,6)")
+    return col_of(c).try_cast("decimal(9,6)")
 
 
 def coordinate_key(c: Column | str, decimals: int = 4) -> Column:

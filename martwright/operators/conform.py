@@ -82,17 +82,18 @@ def cast_to_contract(df: DataFrame, contract: TableContract, strict: bool = Fals
     """Type a conformed text drop by its contract.
 
     Lenient mode turns unparseable non-null text into NULL.  Strict mode
-    fails the job at the first such value (via ``raise_error``), so nothing
-    half-typed is ever returned; NULL input stays NULL in both modes.
+    fails the job at the first such value, whichever columns are read of the
+    result: the check is a filter on whole rows.  NULL input stays NULL in both
+    modes.
     """
-    cols = []
+    cols, readable = [], F.lit(True)
     for f in contract.fields:
         typed = typed_column(f, contract)
         if strict and f.type != "string":
             bad = F.col(f.name).isNotNull() & typed.isNull()
             message = F.concat(F.lit(f"{contract.name}.{f.name}: cannot read "),
                                F.col(f.name), F.lit(f" as {f.type}"))
-            typed = F.when(bad, F.raise_error(message)).otherwise(typed)
+            readable = F.when(bad, F.raise_error(message).cast("boolean")).otherwise(readable)
         cols.append(typed.alias(f.name))
     cols += [F.col(k) for k in keep if k in df.columns]
-    return df.select(*cols)
+    return (df.where(readable) if strict else df).select(*cols)

@@ -420,19 +420,17 @@ def store_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_sales_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 14,
-                         history_weeks: int = 8) -> DataFrame:
+                         history_weeks: int | None = None) -> DataFrame:
     """Daily sales forecast per store for the ``horizon_days`` after the sale span.
 
-    Each forecast day takes the mean of the same weekday over the last
-    ``history_weeks`` weeks of the store's gap-free series, scaled by the
-    store's sensitivity to temperature at the mean temperature it saw on
-    that weekday (both from its own history).
+    Each forecast day takes the mean of the same weekday over the store's whole
+    gap-free series, or over its last ``history_weeks`` weeks where given.
     """
     series = store_daily_series(spark, tables_dir)
     last = series.agg(F.max("day").alias("last_day"))
-    recent = (series.join(F.broadcast(last), F.lit(True))
-              .where(F.col("day") > F.date_sub("last_day", 7 * history_weeks))
-              .withColumn("weekday", F.dayofweek("day")))
+    recent = series.join(F.broadcast(last), F.lit(True)).withColumn("weekday", F.dayofweek("day"))
+    if history_weeks is not None:
+        recent = recent.where(F.col("day") > F.date_sub("last_day", 7 * history_weeks))
     profile = recent.groupBy("str_id", "weekday", "last_day").agg(
         F.avg(F.col("sales_total").cast("double")).alias("weekday_mean"), F.count(F.lit(1)).alias("history_days"))
     ahead = (profile.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon_day"))

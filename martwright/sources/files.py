@@ -62,8 +62,14 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str], columns: Sequ
             .option("enforceSchema", "false").schema(schema).csv(paths))
 
 
-def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
-                       max_width: int | None = None) -> DataFrame:
+def header_width(spark: SparkSession, paths: str | Sequence[str]) -> int:
+    """The most columns that the first line of any file can have."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    first = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    return (first.agg(F.max(F.length("header") - F.length(F.translate("header", ",", "")))).first()[0] or 0) + 1
+
+
+def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Read many header CSV files as one text table, binding every value by its own file's header.
 
     Files may list the columns in any order or lack some: each row is read
@@ -73,7 +79,7 @@ def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str], columns:
     text.  A reordered header therefore never swaps values.  Adds
     ``src_path``, the file each row came from.
     """
-    width = max_width or max(2 * len(columns), 32)
+    width = header_width(spark, paths)
     raw_cols = [f"_c{i}" for i in range(width)]
     schema = ", ".join(f"{c} string" for c in raw_cols)
     scanned = (

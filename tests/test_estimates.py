@@ -76,7 +76,7 @@ def test_regression_matches_least_squares(spark, sf001):
 def test_forecast_repeats_recent_weekday_means(spark, sf001):
     series = reports.store_daily_series(spark, sf001)
     last = series.agg(F.max("day")).first()[0]
-    fc = reports.store_sales_forecast(spark, sf001).collect()
+    fc = reports.store_sales_forecast(spark, sf001, history_weeks=8).collect()
     hist = series.where(F.col("day") > F.date_sub(F.lit(last), 56)).collect()
     assert fc
     for r in fc[:50]:

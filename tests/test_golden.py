@@ -7,10 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from martwright.contracts import PRODUCTS, STORES, TRANSACTIONS, contracts_from_rules
+from martwright.functions.geo import coordinate_key
+from martwright.functions.parse import parse_whole
 from martwright.operators.conform import cast_to_contract, conform, normalize
 from martwright.operators.quality import quality_report
 from martwright.plans import dates, mart
 from martwright.plans import snapshots as snap
+from martwright.sources.files import read_csv_by_header
 from tests.builders import BATCH_1, BATCH_2, STORE_COLUMNS, TX_COLUMNS, store_row, text_schema, tx_row
 
 RULES = {
@@ -199,3 +202,22 @@ def test_mart_plan_has_no_python_or_cartesian_steps(spark, sf001):
     plan = mart.daily_mart(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_wide_files_keep_every_column(spark, tmp_path):
+    names = [f"c{i}" for i in range(60)]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(map(str, range(60))) + "\n")
+    (tmp_path / "narrow.csv").write_text("c41,c2\n7,8\n")
+    rows = read_csv_by_header(spark, str(tmp_path / "*.csv"), ["c2", "c41"]).select("c2", "c41").collect()
+    assert {tuple(r) for r in rows} == {("2", "41"), ("8", "7")}
+
+
+def test_strict_typing_fails_whichever_columns_are_read(spark):
+    rows = spark.createDataFrame([("x",) * len(STORES.columns)], ", ".join(f"{c} string" for c in STORES.columns))
+    with pytest.raises(Exception, match="cannot read"):
+        cast_to_contract(rows, STORES, strict=True).count()
+
+
+def test_odd_numbers_become_null(spark):
+    row = spark.createDataFrame([("17\n", "9999")], "n string, lat string").select(parse_whole("n"), coordinate_key("lat")).first()
+    assert tuple(row) == (None, None)

@@ -66,6 +66,20 @@ def test_staging_loads_pending_batches_once(spark, three_batches):
     assert spark.read.parquet(target.staging_path("transactions")).count() == 3
 
 
+def test_batches_before_a_bad_one_load_and_nothing_pending_is_no_rows(spark, three_batches):
+    root = fresh("bad-batch")
+    target = staging.StagingTarget(f"{root}/staging", f"{root}/ledger")
+    bad = F.when(F.col("src_file").startswith(B2), F.raise_error(F.lit("made-up failure")).cast("string")).otherwise(F.col("trn_qty"))
+    with pytest.raises(Exception, match="made-up failure"):
+        staging.stage_batches(spark, three_batches.withColumn("trn_qty", bad), TRANSACTIONS, None, target, f"{root}/one")
+    assert {(r.source_name, r.status) for r in spark.read.parquet(target.ledger_path).collect()} == {(B1, "success"), (B2, "fail")}
+    _, rows = staging.stage_batches(spark, three_batches, TRANSACTIONS, None, target, f"{root}/two")
+    assert {r.source_name for r in rows.collect()} == {B2, B3}
+    elsewhere = staging.StagingTarget(f"{root}/new", target.ledger_path)
+    staged, rows = staging.stage_batches(spark, three_batches, TRANSACTIONS, None, elsewhere, f"{root}/three")
+    assert staged.count() == 0 and rows.count() == 0
+
+
 def test_failed_load_writes_fail_rows_and_is_retried(spark, three_batches):
     root = fresh("retry")
     target = staging.StagingTarget(f"{root}/staging", f"{root}/ledger")
@@ -74,7 +88,7 @@ def test_failed_load_writes_fail_rows_and_is_retried(spark, three_batches):
         staging.stage_batches(spark, broken, TRANSACTIONS, None, target, f"{root}/run1")
     failed = spark.read.parquet(target.ledger_path).collect()
     assert {r.status for r in failed} == {"fail"} and all(r.record_count is None for r in failed)
-    assert {r.source_name for r in failed} == {B1, B2, B3}
+    assert {r.source_name for r in failed} == {B1}
     staged, _ = staging.stage_batches(spark, three_batches, TRANSACTIONS, None, target, f"{root}/run2")
     assert staged.count() == 4
 
