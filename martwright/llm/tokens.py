@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
 #: A chunk between blanks or line breaks never shares a token with its neighbours in a word-level vocabulary.
 BREAKS = str.maketrans("\n\t\r", "   ")
+#: Marks that end a chunk are tokens of their own after a letter, so the word before them is looked up without them.
+LAST_MARKS = re.compile(r"(?<=[A-Za-z])([,.;:!?*&#%$]+)(?= |\Z)")
 
 
 def word_vocabulary() -> str:
@@ -49,7 +52,7 @@ class WordEncoder(dict):
         """The ids of each text."""
         if len(self) > self.limit:
             self.clear()
-        split = [(t or "").translate(BREAKS).split(" ") for t in texts]
+        split = [LAST_MARKS.sub(r" \1", (t or "").translate(BREAKS)).split(" ") for t in texts]
         new = {c for chunks in split for c in chunks if c not in self}
         self.learn([c for c in new if len(c) <= 64 and "<|" not in c])
         return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
