@@ -4,55 +4,55 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
-import numpy as np
-
-#: A chunk between blanks or line breaks never shares a token with its neighbours in a word-level vocabulary.
-BREAKS = str.maketrans("\n\t\r", "   ")
-#: Marks that end a chunk are tokens of their own after a letter, so the word before them is looked up without them.
-LAST_MARKS = re.compile(r"(?<=[A-Za-z])([,.;:!?*&#%$]+)(?= |\Z)")
+#: A word of Latin letters and the marks after it never share a token in a word-level vocabulary.
+LETTERS = "".join(map(chr, [*range(65, 91), *range(97, 123), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
+WORD_AND_MARKS = re.compile(f"([{LETTERS}]*)([,.;:!?*&#%$]*)")
 
 
 def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-#: Stands between chunks that are encoded in one call; always one id of its own.
-MARK, MARK_ID = "<|endoftext|>", 49407
-
-
 class WordEncoder(dict):
     """Maps a chunk of text without white space to its ids as little-endian unsigned 32-bit bytes.
 
-    For tokenizers that drop white space, the ids of a text are those of its
-    chunks in order.  The memory of chunks is emptied when it holds ``limit``.
-    With ``special_as_text`` the names of special tokens in a text are plain text.
+    For tokenizers that drop white space and normalise letter by letter, the ids of
+    a text are those of its chunks in order.  The memory of chunks is emptied when
+    it holds ``limit``.  With ``special_as_text`` the names of special tokens in a
+    text are plain text.
     """
 
     def __init__(self, tokenizer_file: str, special_as_text: bool = False, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.single, self.joined = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
-        self.single.encode_special_tokens = special_as_text
-        self.limit = limit
+        self.whole = Tokenizer.from_file(tokenizer_file)
+        self.whole.encode_special_tokens = special_as_text
+        self.model, self.limit = self.whole.model, limit
+        normal, pieces = self.whole.normalizer.normalize_str, self.whole.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): pieces(normal(c))[0][0] for c in LETTERS}
 
     def __missing__(self, chunk: str) -> bytes:
-        return np.array(self.single.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, chunks: list[str]) -> None:
-        """Encode new chunks many at a time."""
-        for i in range(0, len(chunks), 2_000):
-            some = chunks[i:i + 2_000]
-            ids = np.array(self.joined.encode(MARK.join(some), add_special_tokens=False).ids, "<u4")
-            at = np.flatnonzero(ids == MARK_ID)
-            self.update(zip(some, (x[1:].tobytes() if k else x.tobytes() for k, x in enumerate(np.split(ids, at)))))
+        """Words of Latin letters go straight to the merges; anything else takes the whole tokenizer."""
+        word, marks = WORD_AND_MARKS.match(chunk).groups()
+        if len(word) + len(marks) < len(chunk):
+            ids = array("I", self.whole.encode(chunk, add_special_tokens=False).ids).tobytes()
+        elif word and marks:
+            ids = self[word] + self[marks]
+        else:
+            spelled = word.translate(self.spelling) or marks
+            ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes() if spelled else b""
+        self[chunk] = ids
+        return ids
 
     def encode_all(self, texts) -> list[bytes]:
         """The ids of each text."""
-        if len(self) > self.limit:
-            self.clear()
-        split = [LAST_MARKS.sub(r" \1", (t or "").translate(BREAKS)).split(" ") for t in texts]
-        new = {c for chunks in split for c in chunks if c not in self}
-        self.learn([c for c in new if len(c) <= 64 and "<|" not in c])
-        return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
+        out = []
+        for text in texts:
+            if len(self) > self.limit:
+                self.clear()
+            chunks = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+            out.append(b"".join(map(self.__getitem__, chunks)))
+        return out
