@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from martwright.contracts import PRODUCTS, STORES, TRANSACTIONS
 from martwright.functions.geo import coordinate_key, store_tier
 from martwright.plans import snapshots as snap
+from martwright.sources.files import replace_table
+from martwright.sources.tables import run_folder
 
 MART_COLUMNS = (
     "store_id", "store_city", "store_country", "store_tier", "product_id", "product_category",
@@ -112,6 +114,16 @@ def daily_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart_from_tables(spark, tables_dir, "day")
 
 
+def replaced_mart(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the table ``<warehouse>/mart`` in full with the daily mart and return what it holds.
+
+    Without a ``warehouse`` the table goes to a new folder below the shared one.
+    """
+    path = f"{warehouse or run_folder(spark, 'mart')}/mart"
+    replace_table(daily_mart(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
 def instant_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart grouped by exact sale time; weather still joins on the sale's day."""
     return mart_from_tables(spark, tables_dir, "timestamp")

@@ -16,7 +16,7 @@ from martwright.contracts import RAW_TABLE, RETAIL, TRANSACTIONS
 from martwright.functions.calendar import calendar_attributes, fiscal_attributes
 from martwright.functions.geo import coordinate_key, store_tier
 from martwright.functions.parse import batch_of, parse_number, trim_spaces
-from martwright.operators.conform import typed_column
+from martwright.operators.conform import normalize, typed_column
 from martwright.plans import dates, mart
 from martwright.plans import snapshots as snap
 from martwright.sources.files import write_csv_batch
@@ -504,7 +504,7 @@ def quarantine_bad_transactions(spark: SparkSession, tables_dir: str) -> DataFra
     raw = read_table(spark, tables_dir, RAW_TABLE["transactions"]).select(*TRANSACTIONS.columns, "src_file")
     good, bad = quarantine_split(raw)
     root = run_folder(spark, "quarantine")
-    write_csv_batch(good, root, "transactions", dt.datetime.now().replace(microsecond=0))
+    write_csv_batch(normalize(good, TRANSACTIONS), root, "transactions", dt.datetime.now().replace(microsecond=0))
     bad.write.mode("overwrite").parquet(f"{root}/quarantine/transactions")
     return spark.read.parquet(f"{root}/quarantine/transactions")
 
