@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from martwright.llm import exact_dedup, hidden_markov, language_id, license_scan, mixing, packing, repeated_text, set_join, token_files, tokens, top_products
 
@@ -182,3 +183,14 @@ def test_forward_pass_sums_over_all_paths():
                                  lambda d: language_id.identify(d, language_id.train(d, language_id.vocabulary_file()))])
 def test_empty_tables_give_no_rows(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_are_encoded_as_the_tokenizer_does():
+    """Made-up text around case, accents, marks, control characters and names of special tokens."""
+    odd = ["ÀÉß Öl, STRASSE!! a.b don't 's it's", "x\x1cy \x85 a b ΣΑΣ İx ﬁ é", "x<|endoftext|>. <|endoftext|>", "", "\n\t\r ",
+           "Æ×÷ÿ Ÿ ... ,a 12,3. a&b& *** #1 $5 %"]
+    whole = Tokenizer.from_file(tokens.word_vocabulary())
+    for as_text in (False, True):
+        whole.encode_special_tokens = as_text
+        encoded = tokens.WordEncoder(tokens.word_vocabulary(), special_as_text=as_text).encode_all(odd)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [whole.encode(t, add_special_tokens=False).ids for t in odd]
