@@ -72,10 +72,6 @@ class TableContract:
                 return f
         raise KeyError(name)
 
-    def business_key(self) -> tuple[str, ...]:
-        """The declared key, or every column when the table declares none."""
-        return self.key or tuple(self.columns)
-
 
 def _dec(v: Any) -> Decimal | None:
     return None if v is None else Decimal(str(v))

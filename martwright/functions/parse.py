@@ -83,11 +83,6 @@ def batch_of(path: Column | str, prefix: str) -> Column:
     return F.when(named & stamp_time(folder).isNotNull(), folder)
 
 
-def batch_name_of(path: Column | str, prefix: str) -> Column:
-    """Same as ``batch_of``; kept as the name used where only the name is needed."""
-    return batch_of(path, prefix)
-
-
 def stamp_time(name: Column | str, checked: bool = False) -> Column:
     """The ``yyyy-MM-dd_HH-mm-ss`` stamp at the end of a batch name as ``timestamp_ntz``;
     NULL if absent or not a real time (``2024-02-30`` is NULL).
