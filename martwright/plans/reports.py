@@ -208,7 +208,10 @@ def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     row = F.struct(*[F.col(c) for c in cols])
     earliest_first = F.struct((-ntz_seconds("batch_time")).alias("t"), *[F.col(c) for c in cols])
     latest_first = F.struct(F.col("batch_time").alias("t"), *[F.col(c) for c in cols], F.col("batch_id"))
-    out = typed.groupBy("trn_invc_id", "trn_line").agg(
+    # Few keys have more than one version: only their rows go through the distinct counts.
+    resent = (typed.groupBy("trn_invc_id", "trn_line").agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
+              .where("least != greatest").select("trn_invc_id", "trn_line"))
+    out = _join_on_key(typed, resent).groupBy("trn_invc_id", "trn_line").agg(
         F.count_distinct(row).alias("versions"), F.count_distinct("batch_time").alias("batches"),
         F.min("batch_time").alias("first_batch_time"), F.max("batch_time").alias("last_batch_time"),
         F.max(earliest_first).alias("first"), F.max(latest_first).alias("last"))

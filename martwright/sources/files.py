@@ -8,10 +8,12 @@ text (written quoted) stays apart from NULL (written as nothing).
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
@@ -40,6 +42,42 @@ CSV_READ_OPTIONS = {
 }
 
 
+_STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Paths of all files below ``folder`` whose names match ``pattern``, in order; contents are not read."""
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", pattern).load(folder).select("path"))
+    return sorted(r.path for r in found.collect())
+
+
+def path_below(folder: str, path: str) -> str:
+    """``path`` relative to ``folder``; either may name its store (``file:``, ``hdfs://host``) or not."""
+    return posixpath.relpath(re.sub(_STORE, "", path), re.sub(_STORE, "", folder))
+
+
+def file_below(folder: str, path_col: str) -> Column:
+    """The same for a column of URL-encoded file paths, as Spark's file metadata gives them."""
+    plain = F.regexp_replace(F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B"))), _STORE, "")
+    return F.substr(plain, F.lit(len(posixpath.normpath(re.sub(_STORE, "", folder))) + 2))
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within its store, making the folders that ``target`` needs."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(path(target).getParent())
+    if not store.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def batch_folder_name(table: str, run_time: dt.datetime) -> str:
     """``<table>_<yyyy-MM-dd_HH-mm-ss>`` for a run time."""
     return f"{table}_{run_time.strftime(STAMP_FORMAT)}"
@@ -127,15 +165,12 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 
 def clustered_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Range-partition rows by ``keys`` and then by a hash of the whole row.
+    """Bring rows of equal ``keys`` together in one pass, before a write partitioned by them.
 
-    Before a write partitioned by ``keys`` this keeps each key's rows in few
-    tasks, so a small key becomes one file instead of one file per input
-    task, while a key holding a large share of the rows spans several range
-    partitions in proportion to its size instead of landing in one task.
+    A small key then becomes one file instead of one for each input task; Spark
+    splits a key that holds a large share of the rows over several tasks.
     """
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-    return df.repartitionByRange(*[F.col(k) for k in keys], row_hash)
+    return df.hint("rebalance", *[F.col(k) for k in keys])
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

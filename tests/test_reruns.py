@@ -46,10 +46,10 @@ def test_replaying_a_drop_leaves_the_state_unchanged(spark):
     drop2 = spark.createDataFrame([tx_row("A", 1, 10, 1, "2024-03-15 09:00:00", 5, "5.00", BATCH_2)],
                                   text_schema(TX_COLUMNS))
     state = f"{root}/state"
-    merge_drop(spark, drop2, TRANSACTIONS, state, f"{root}/w1")
-    merge_drop(spark, drop1, TRANSACTIONS, state, f"{root}/w2")
+    merge_drop(spark, drop2, TRANSACTIONS, state)
+    merge_drop(spark, drop1, TRANSACTIONS, state)
     after = sorted((r.trn_invc_id, r.trn_qty) for r in current_state(spark, state, TRANSACTIONS).collect())
-    merge_drop(spark, drop1, TRANSACTIONS, state, f"{root}/w3")
+    merge_drop(spark, drop1, TRANSACTIONS, state)
     again = sorted((r.trn_invc_id, r.trn_qty) for r in current_state(spark, state, TRANSACTIONS).collect())
     assert after == again == [("A", 5), ("B", 1)]
 
