@@ -34,8 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their target weights."""
-    copies = (mixing.mix(docs).withColumn("copies", F.expr("int(round(taken / size))")).where("copies > 0")
-              .select("doc_id", F.explode(F.expr("sequence(1, copies)")).alias("_copy")))
+    copies = mixing.whole_copies(mixing.mix(docs)).where("copies > 0").select("doc_id", F.explode(F.expr("sequence(1, copies)")).alias("_copy"))
     return docs.join(copies, "doc_id").select(docs.columns)
 
 
