@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -21,62 +21,65 @@ def words_of(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "replace").lower().split(), END]
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word stands in ``text``; each task sends a word once for each million distinct ones."""
-    def count(batches):
-        n: Counter = Counter()
-        for rows in batches:
-            for text in rows["text"]:
-                n.update(words_of(text))
-            if len(n) > 1_000_000:
-                yield pd.DataFrame({"word": list(n.keys()), "n": list(n.values())})
-                n.clear()
-        yield pd.DataFrame({"word": list(n.keys()), "n": list(n.values())})
-
-    return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def encode(texts: DataFrame, buckets: int, most: int) -> DataFrame:
+    """Texts in parts of about ``most`` tokens, as numbers of their part's own words, and the words of each part by bucket.
 
-
-class Vocabulary:
-    """Symbols of the model.  The most frequent words are symbols of their own; the next share one for each
-    power of two of their counts; all others, unseen ones included, share the last one.
+    Rows with ``bucket`` -1 are texts.  Each part has one more row for every bucket: its
+    words there, one a line, and how often texts to learn from hold them.  Words are
+    numbered in the order of these rows.
     """
-
-    def __init__(self, listed: list[tuple[bytes, int]], own: int, total: int, distinct: int):
-        counts = np.array([n for _, n in listed], np.int64)
-        group = np.arange(len(listed))
-        powers, which = np.unique(np.floor(np.log2(counts[own:])), return_inverse=True)
-        group[own:] = min(own, len(listed)) + which
-        self.tail = min(own, len(listed)) + len(powers)
-        self.size = self.tail + 1
-        mass = np.bincount(group, counts, self.size).astype(float)
-        self.total, self.distinct = total, distinct
-        self.tail_mass = total - int(counts.sum()) + 0.1 * (distinct - len(listed) + 1)
-        mass[self.tail] = self.tail_mass
-        self.share = mass / max(mass.sum(), 0.1)
-        # One more entry, for all other words: their counts are joined later.
-        self.symbol = np.append(group, self.tail).astype("<i4")
-        self.inner, self.base = np.append(np.log10(counts / mass[group]), 0), np.append(np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1))), 0)
-        self.place = {w: i for i, (w, _) in enumerate(listed)}
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Texts as symbols, with what the listed words add to the scores, and the other words by count."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def to_symbols(batches):
-        v = shared.value
-        place, other = v.place, len(v.place)
+    def numbered(place: dict, texts: list, learned: list):
+        words, bucket = list(place), np.fromiter((zlib.crc32(w) % buckets for w in place), int, len(place))
+        order = np.argsort(bucket, kind="stable")
+        number, part = np.argsort(order).astype("<i4"), int(texts[0][0])
+        times = np.bincount(np.concatenate(learned), minlength=len(words))[order] if learned else np.zeros(len(words), int)
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        rows = [(part, -1, row, doc, held, number[at].tobytes(), None) for row, doc, held, at in texts]
+        rows += [(part, b, None, None, None, b"\n".join(words[i] for i in order[x:y]), times[x:y].astype("<i8").tobytes())
+                 for b, (x, y) in enumerate(zip(ends, ends[1:]))]
+        for i in range(0, len(rows), 1000):
+            yield pd.DataFrame(rows[i:i + 1000], columns=["part", "bucket", "row", "doc_id", "held_out", "data", "times"]).astype({"row": "Int64"})
+
+    def to_parts(batches):
+        place, held_texts, learned, n = {}, [], [], 0
         for rows in batches:
-            out = []
-            for text in rows["text"]:
+            for row, doc, held, text in zip(rows["row"], rows["doc_id"], rows["held_out"], rows["text"]):
                 words = words_of(text)
-                at = np.array([place.get(w, other) for w in words])
-                rest = Counter(words[i] for i in np.flatnonzero(at == other))
-                out.append((v.symbol[at].tobytes(), len(words), v.inner[at].sum(), v.base[at].sum(), list(rest.keys()), list(rest.values())))
-            yield pd.concat([rows.drop(columns="text"), pd.DataFrame(out, columns=["symbols", "n_tokens", "inner", "base", "rest", "times"])], axis=1)
-
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.drop("text").schema)
-    return docs.mapInPandas(to_symbols, f"{kept}, symbols binary, n_tokens long, inner double, base double, rest array<binary>, times array<long>")
+                at = np.fromiter((place.setdefault(w, len(place)) for w in words), "<i4", len(words))
+                held_texts.append((row, doc, held, at))
+                if not held:
+                    learned.append(at)
+                n += len(at)
+                if n >= most:
+                    yield from numbered(place, held_texts, learned)
+                    place, held_texts, learned, n = {}, [], [], 0
+        if held_texts:
+            yield from numbered(place, held_texts, learned)
+
+    return texts.mapInPandas(to_parts, "part long, bucket int, row long, doc_id string, held_out boolean, data binary, times binary")
+
+
+#: What parts and buckets exchange: the places of a part's words in their bucket, their counts over
+#: all parts, their expected counts in each state, and the sums over all words.
+EXCHANGED = "part long, bucket int, at binary, n binary, uses binary, sums binary"
+
+
+def placed_words(encoded: DataFrame, states: int, seed: int) -> DataFrame:
+    """Each part's words with their counts over all parts and first uses; ``total`` and ``distinct`` are those of the bucket."""
+    def merged(rows):
+        rows = rows.sort_values("part")
+        lists = [bytes(b).split(b"\n") if b else [] for b in rows["data"]]
+        place = {w: i for i, w in enumerate(sorted(set().union(*lists)))}
+        at = [np.fromiter(map(place.get, words), "<i4", len(words)) for words in lists]
+        n = np.zeros(len(place), "<i8")
+        for a, times in zip(at, rows["times"]):
+            n[a] += np.frombuffer(times, "<i8")
+        uses = HiddenMarkov.initial(n + 0.1, states, seed + int(rows["bucket"].iloc[0])).emit * n.sum() / states
+        return pd.DataFrame({"part": rows["part"], "bucket": rows["bucket"], "at": [a.tobytes() for a in at], "n": [n[a].tobytes() for a in at],
+                             "uses": [uses[a].astype("<f4").tobytes() for a in at], "total": n.sum(), "distinct": np.count_nonzero(n)})
+
+    return (encoded.where("bucket >= 0").select("part", "bucket", "data", "times").groupBy("bucket")
+            .applyInPandas(merged, "part long, bucket int, at binary, n binary, uses binary, total long, distinct long"))
 
 
 class HiddenMarkov:
@@ -92,14 +95,16 @@ class HiddenMarkov:
         return cls(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
 
     @classmethod
-    def from_uses(cls, start: np.ndarray, move: np.ndarray, emit: np.ndarray, share: np.ndarray) -> HiddenMarkov:
-        """Normalised expected counts, a twentieth of them by the overall distribution, which keeps every symbol possible.
+    def from_uses(cls, sums: np.ndarray, uses: np.ndarray, base: np.ndarray, unseen: float) -> HiddenMarkov:
+        """Normalised expected counts, a twentieth of them by the overall distribution ``base``, which keeps every word possible.
 
-        Words that no list holds, new ones above all, keep at least their overall share in every state.
+        ``sums`` holds the starts, the moves and the uses of all words together, so the words at hand may be a few of them.
+        A word that was never seen keeps its overall share, ``unseen``, in every state.
         """
-        emit = emit + share[:, None] * (1 + 0.05 * emit.sum(axis=0))
-        emit[-1] = np.maximum(emit[-1], share[-1] * emit.sum(axis=0))
-        return cls((start + 1) / (start + 1).sum(), (move + 1) / (move + 1).sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+        start, move, total = sums[0] + 1, sums[1:-1] + 1, sums[-1]
+        whole = 1 + 1.05 * total
+        emit = np.where(base[:, None] > unseen, uses + base[:, None] * (1 + 0.05 * total), unseen * whole)
+        return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / (whole + unseen * total))
 
     @staticmethod
     def blocks(texts: list[np.ndarray], cells: int = 400_000):
@@ -153,74 +158,84 @@ class HiddenMarkov:
                 emit[:, k] += np.bincount(symbols, chances[:, k], len(emit))
 
 
-def train(encoded: DataFrame, share: np.ndarray, states: int, passes: int, seed: int = 1, longest: int = 50_000) -> HiddenMarkov:
-    """Baum-Welch: each pass sums expected counts over all partitions.
+def smoothed(n: np.ndarray | int, total: int, distinct: int) -> np.ndarray:
+    """Overall probability of words by their counts; all words and one that was never seen add up to 1."""
+    return (n + 0.1) / (total + 0.1 * (distinct + 1))
+
+
+def model_of(words: pd.DataFrame, total: int, distinct: int) -> tuple[HiddenMarkov, np.ndarray]:
+    """The model for the words of one part, and their counts."""
+    words = words.sort_values("bucket")
+    n = np.frombuffer(b"".join(words["n"]), "<i8")
+    uses = np.frombuffer(b"".join(words["uses"]), "<f4").reshape(len(n), -1)
+    sums = np.frombuffer(words["sums"].iloc[0]).reshape(-1, uses.shape[1])
+    return HiddenMarkov.from_uses(sums, uses, smoothed(n, total, distinct), smoothed(0, total, distinct)), n
+
+
+def train(texts: DataFrame, words: DataFrame, total: int, distinct: int, states: int, passes: int, longest: int = 50_000) -> DataFrame:
+    """Baum-Welch: in each pass every part learns with its own words, and each bucket adds up the uses of its words.
 
     Texts over ``longest`` tokens are learned from in parts of that length, which
     bounds the memory of a pass.
     """
-    spark, model, size = encoded.sparkSession, HiddenMarkov.initial(share, states, seed), len(share)
-    columns = [f"s{k}" for k in range(states)]
+    def learn(texts, words):
+        words = words.sort_values("bucket")
+        model, n = model_of(words, total, distinct)
+        start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((len(n), states))
+        learned = [np.frombuffer(b, "<i4") for b in texts["data"][~texts["held_out"].astype(bool)]]
+        model.add_uses([t[i:i + longest] for t in learned for i in range(0, len(t), longest)], start, move, emit)
+        ends = np.cumsum([0, *(len(a) // 4 for a in words["at"])])
+        return words.assign(uses=[emit[x:y].astype("<f4").tobytes() for x, y in zip(ends, ends[1:])],
+                            sums=np.vstack([start, move, emit.sum(axis=0)]).tobytes())
+
+    def add(rows):
+        rows = rows.sort_values("part")
+        at = [np.frombuffer(a, "<i4") for a in rows["at"]]
+        table = np.zeros((max((a.max() + 1 for a in at if len(a)), default=0), states))
+        for a, uses in zip(at, rows["uses"]):
+            table[a] += np.frombuffer(uses, "<f4").reshape(-1, states)
+        sums = sum(np.frombuffer(b) for b in rows["sums"])
+        return rows.assign(uses=[table[a].astype("<f4").tobytes() for a in at], sums=sums.tobytes())
+
     for _ in range(passes):
-        shared = spark.sparkContext.broadcast(model)
-
-        def uses(batches, shared=shared):
-            m = shared.value
-            start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((size, states))
-            for rows in batches:
-                texts = [np.frombuffer(b, "<i4") for b in rows["symbols"]]
-                m.add_uses([t[i:i + longest] for t in texts for i in range(0, len(t), longest)], start, move, emit)
-            table = np.vstack([start, move, emit])
-            seen = np.flatnonzero(table.any(axis=1))
-            yield pd.DataFrame(table[seen], columns=columns).assign(line=seen)
-
-        summed = encoded.select("symbols").mapInPandas(uses, ", ".join(f"{c} double" for c in columns) + ", line int")
-        summed = summed.groupBy("line").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
-        table = np.zeros((1 + states + size, states))
-        table[summed["line"]] = summed[columns]
-        model = HiddenMarkov.from_uses(table[0], table[1:1 + states], table[1 + states:], share)
-    return model
-
-
-def score_texts(docs: DataFrame, held_out: Column, states: int = 8, passes: int = 4, own: int = 20_000, listed: int = 60_000) -> DataFrame:
+        used = texts.select("part", "held_out", "data").groupBy("part").cogroup(words.groupBy("part")).applyInPandas(learn, EXCHANGED)
+        words = written(used.groupBy("bucket").applyInPandas(add, EXCHANGED), "markov-words")
+    return words
+
+
+def score_texts(docs: DataFrame, held_out: Column, states: int = 8, passes: int = 4, part: int = 4_000_000) -> DataFrame:
     """Score whole texts with a model learned from those that are not ``held_out``.
 
-    The ``own`` most frequent words are symbols of the model.  The counts of the
-    ``listed`` most frequent ones go to every task; all others are joined to their
-    counts, so none is left out.  Returns one row per input row: ``doc_id``,
+    Every word of the training texts has probabilities of its own in each state.
+    They are kept in a table dealt over buckets, and parts of about ``part`` tokens get
+    those of their own words, so the model grows with the input and no task or
+    driver holds all of it.  Returns one row per input row: ``doc_id``,
     ``held_out``, ``n_tokens`` (the end included), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (each word by its own smoothed frequency) and
     ``score``, the model's log10 probability.  A NULL text is an empty one: its end
     alone.  Without any training text every word is unseen.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty("text").alias("text"))
-    counts = written(count_words(texts.where("not held_out")), "markov-words")
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(listed).collect()
-    vocabulary = Vocabulary([(bytes(r.word), r.n) for r in top], own, size.total, size.distinct)
-    encoded = written(encode(texts, vocabulary), "markov-symbols")
-    model = train(encoded.where("not held_out"), vocabulary.share, states, passes)
-    shared = spark.sparkContext.broadcast(model)
-
-    def score(batches):
-        for rows in batches:
-            found = shared.value.log10_likelihood([np.frombuffer(b, "<i4") for b in rows["symbols"]])
-            yield rows.drop(columns="symbols").assign(score=found + rows["inner"])
-
-    kept = "row long, doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", held_out boolean, n_tokens long, inner double, base double"
-    scored = encoded.select("row", "doc_id", "held_out", "n_tokens", "inner", "base", "symbols").mapInPandas(score, f"{kept}, score double")
-    rest = encoded.select("row", F.inline(F.arrays_zip("rest", "times"))).withColumnRenamed("rest", "word")
-    c = F.coalesce("n", F.lit(0))
-    others = (rest.join(counts, "word", "left").groupBy("row")
-              .agg(F.sum(F.col("times") * F.log10((c + 0.1) / (vocabulary.total + 0.1 * (vocabulary.distinct + 1)))).alias("more_base"),
-                   F.sum(F.col("times") * F.log10((c + 0.1) / vocabulary.tail_mass)).alias("more"),
-                   F.sum(F.when(c == 0, F.col("times")).otherwise(0)).alias("unseen")))
-    zero = F.lit(0.0)
-    return (scored.join(others, "row", "left")
-            .select("doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unseen", F.lit(0))).alias("n_known"),
-                    F.lit(vocabulary.total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
-                    (F.col("score") + F.coalesce("more", zero)).alias("score")))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty("text").alias("text"))
+    encoded = written(encode(texts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), part), "markov-texts")
+    words = written(placed_words(encoded, states, seed=1), "markov-words")
+    size = (words.groupBy("bucket").agg(F.first("total").alias("total"), F.first("distinct").alias("distinct"))
+            .agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct")).first())
+    total, distinct = size.total, size.distinct
+    first = np.vstack([np.zeros(states), HiddenMarkov.initial(np.ones(1), states, 1).move * 1e6, np.full(states, total / states)])
+    words = words.select("part", "bucket", "at", "n", "uses", F.lit(first.tobytes()).alias("sums"))
+    texts = encoded.where("bucket = -1").select("part", "doc_id", "held_out", "data")
+    words = train(texts, words, total, distinct, states, passes)
+
+    def score(texts, words):
+        model, n = model_of(words, total, distinct)
+        base, symbols = np.log10(smoothed(n, total, distinct)), [np.frombuffer(b, "<i4") for b in texts["data"]]
+        return pd.DataFrame({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": [len(t) for t in symbols],
+                             "n_known": [np.count_nonzero(n[t]) for t in symbols], "train_tokens": total,
+                             "base_score": [base[t].sum() for t in symbols], "score": model.log10_likelihood(symbols)})
+
+    scored = texts.groupBy("part").cogroup(words.groupBy("part")).applyInPandas(
+        score, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,6 +178,21 @@ def test_forward_pass_sums_over_all_paths():
     assert model.log10_likelihood([np.array(text), np.array([1])])[0] == pytest.approx(np.log10(total))
 
 
+def test_rare_words_have_states_of_their_own(spark):
+    """Made-up texts in two vocabularies of 30,000 words that each occur three times, next to a common one; parts of any size learn the same."""
+    rng, rows = np.random.default_rng(5), []
+    for stem in "ab":
+        for _ in range(3):
+            rows += [" ".join(f"{stem} {stem}{i}" for i in some) for some in rng.permutation(30_000).reshape(20, -1)]
+        rows += [" ".join(f"{stem}{i}" for i in rng.integers(0, 30_000, 500))]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string").repartition(2)
+    small, large = (by_id(hidden_markov.score_texts(docs, F.col("doc_id").isin(60, 121), states=2, part=n)) for n in (20_000, 10**6))
+    for i in (60, 121):
+        assert small[i].n_known == small[i].n_tokens == 501
+        assert small[i].score - small[i].base_score > 0.25 * 501
+    assert all(small[i].score == pytest.approx(large[i].score, rel=1e-4) for i in large)
+
+
 @pytest.mark.parametrize("job", [set_join.similar_groups, repeated_text.without_repeats, exact_dedup.exact_groups, mixing.mix, license_scan.scan_licenses,
                                  lambda d: packing.pack_documents(d, tokens.word_vocabulary()), lambda d: hidden_markov.score_texts(d, F.lit(False)),
                                  lambda d: language_id.identify(d, language_id.train(d, language_id.vocabulary_file()))])
