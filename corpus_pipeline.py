@@ -20,22 +20,32 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return language_id.recognised(docs, language_id.train(docs, language_id.vocabulary_file()))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` written with ``_row``, a key that is unique also where ids are missing or repeated."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline-keyed")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts."""
-    kept = exact_dedup.exact_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of identical texts, the one with the largest id."""
+    rows = keyed(docs)
+    groups = exact_dedup.exact_groups(rows.withColumn("doc_id", F.struct("doc_id", "_row")))
+    return rows.join(groups.where("kept").select("doc_id._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group whose sets of five neighbouring words are linked at a similarity of 0.8."""
-    kept = set_join.similar_groups(docs, words=5, tenths=8).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row, the one with the smallest id, of each group whose sets of five neighbouring words are linked at a similarity of 0.8."""
+    rows = keyed(docs)
+    groups = set_join.similar_groups(rows.withColumn("doc_id", F.col("_row")), words=5, tenths=8).withColumnRenamed("doc_id", "_row")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their target weights."""
-    copies = mixing.whole_copies(mixing.mix(docs)).where("copies > 0").select("doc_id", F.explode(F.expr("sequence(1, copies)")).alias("_copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    rows = keyed(docs)
+    copies = mixing.whole_copies(mixing.mix(rows.withColumn("doc_id", F.col("_row")))).where("copies > 0")
+    return rows.join(copies.select(F.col("doc_id").alias("_row"), F.explode(F.expr("sequence(1, copies)")).alias("_copy")), "_row").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,3 +19,16 @@ def test_each_source_gives_about_its_target(spark):
     for r in corpus_pipeline.mix_sources(spark, docs, "").collect():
         given[r.source] += len(r.text.split())
     assert given == {s: pytest.approx(t, abs=3 * max(lengths)) for s, t in target.items()}
+
+
+def test_rows_without_id_and_repeated_rows_are_kept_once(spark):
+    """Made-up rows: two texts without an id, one row three times, one text under two ids."""
+    texts = [" ".join(f"{stem}{i}" for i in range(100)) for stem in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), *[(1, texts[2])] * 3, (2, texts[3]), (3, texts[3])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], SCHEMA).repartition(3)
+    for stage, last in ((corpus_pipeline.drop_exact_copies, 3), (corpus_pipeline.drop_near_copies, 2)):
+        kept = Counter((r.doc_id, r.text) for r in stage(spark, docs, "").collect())
+        assert kept == Counter([(None, texts[0]), (None, texts[1]), (1, texts[2]), (last, texts[3])])
+    mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert 9 <= sum(mixed.values()) <= 12
+    assert all(mixed[t] <= 2 * n for t, n in Counter(t for _, t in rows).items())
