@@ -157,6 +157,21 @@ def test_licences_are_found_by_phrase_and_by_passage(spark):
     assert tuple(got[3])[1:] == (0, 0, None, None, "", "", 0.0) and got[4].labels == ""
 
 
+def test_any_part_of_a_licence_names_the_licence_it_fits_best(spark):
+    notice = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+              "the Free Software Foundation.").format
+    wanted = {notice("library", "Lesser General"): "lgpl", notice("program", "Affero General"): "agpl", notice("program", "General"): "gpl",
+              'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+              "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.": "mit",
+              "You may not copy, modify, sublicense, or distribute the Program except as expressly provided under this License.": "gpl",
+              "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+              "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+              " ".join(t for _, t in license_scan.PASSAGES[:5]) + " All rights reserved.": "mit,proprietary"}
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    assert {i: r.labels for i, r in by_id(license_scan.scan_licenses(docs)).items()} == dict(enumerate(wanted.values()))
+    assert all(len(t.split()) <= 65 for _, t in license_scan.PASSAGES)
+
+
 def test_words_sum_over_all_segmentations():
     segmenter, p = language_id.Segmenter([" ", " a", "a", "ab", "b"]), np.array([[.1], [.2], [.3], [.1], [.3], [0], [1e-8]])
     assert np.exp(segmenter.log_scores([" ab"], p))[0, 0] == pytest.approx(.1 * .3 * .3 + .1 * .1 + .2 * .3)
