@@ -90,7 +90,8 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8, drift: int = 3) -> Dat
     Every word pair of a text is joined to the templates' pairs; a match votes
     for the diagonal ``position in text - position in template``.  A phrase is
     found where one diagonal holds all its pairs.  For passages, diagonals at most
-    ``drift`` words apart are merged, so inserted or missing words do no harm,
+    ``drift`` words apart (fewer than the passage has, so that its repeats stay
+    apart) are merged, so inserted or missing words do no harm,
     and a span is accepted when it holds ``coverage`` of the pairs and is not much
     longer than the passage.  Where spans of several passages overlap, as those of
     licences with like wording do, the one with the most pairs counts.
@@ -115,7 +116,7 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8, drift: int = 3) -> Dat
                  .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "pairs", "diagonal")
                  .agg(seen.alias("places"), F.min("at").alias("first"), F.max("at").alias("last")))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > drift)
+    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > F.least(F.lit(drift), "pairs"))
     spans = (diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("new").over(along))
              .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "pairs", "span")

@@ -166,7 +166,8 @@ def test_any_part_of_a_licence_names_the_licence_it_fits_best(spark):
               "You may not copy, modify, sublicense, or distribute the Program except as expressly provided under this License.": "gpl",
               "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
               "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
-              " ".join(t for _, t in license_scan.PASSAGES[:5]) + " All rights reserved.": "mit,proprietary"}
+              " ".join(t for _, t in license_scan.PASSAGES[:5]) + " All rights reserved.": "mit,proprietary",
+              "All rights reserved. " * 5: "proprietary"}
     docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
     assert {i: r.labels for i, r in by_id(license_scan.scan_licenses(docs)).items()} == dict(enumerate(wanted.values()))
     assert all(len(t.split()) <= 65 for _, t in license_scan.PASSAGES)
