@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +27,13 @@ def text_or_empty(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def portions(texts: pd.Series, characters: int = 2_000_000) -> Iterator[pd.Series]:
+    """The texts of a batch in order, a few at a time: up to about ``characters``, or a single longer text."""
+    ends = np.cumsum([len(t or "") for t in texts]) // characters
+    for _, some in texts.groupby(ends, sort=False):
+        yield some
+
+
 def starts_within(df: DataFrame, group: str, row: str, size: str, out: str, per_bucket: int = 20_000) -> DataFrame:
     """Add ``out``: the total ``size`` of all earlier rows of the same ``group``.
 
