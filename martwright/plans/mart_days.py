@@ -1,10 +1,8 @@
 """The sales and weather mart kept by day: new transaction batches rebuild only the days they touch.
 
-A store folder holds three tables that only grow.  ``lines`` keeps each load's
-current transaction lines, ``days`` says which load built a day last, and
-``mart`` holds the rows that each load built.  A day's rows are those of its last load,
-so nothing is deleted or rewritten, and a load that breaks off before its entry
-in ``days`` leaves the mart as it was.
+Lines are kept by sale day (see ``line_store``).  Each load adds the mart rows of
+the days it touched, and a day's rows are those of its last load, so nothing is
+deleted or rewritten, and a load that breaks off leaves the mart as it was.
 """
 
 from __future__ import annotations
@@ -14,21 +12,14 @@ from pyspark.sql import functions as F
 
 from martwright.contracts import PRODUCTS, RAW_TABLE, STORES, TRANSACTIONS
 from martwright.functions.parse import leading_folder, stamp_time
-from martwright.operators.dedup import latest_per_key
-from martwright.plans import mart
+from martwright.plans import line_store, mart
 from martwright.plans import snapshots as snap
-from martwright.sources.files import append_table
 from martwright.sources.tables import read_table, run_folder
 
-KEY = list(TRANSACTIONS.key)
 #: The columns that decide which version of a line is current, up to the last one the mart reads.
 ORDER = TRANSACTIONS.columns[:max(map(TRANSACTIONS.columns.index, mart.LINE_COLUMNS)) + 1]
 
 
-def current_lines(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, KEY, ["batch_time", *ORDER, "batch_id"])
-
-
 def load_batches(spark: SparkSession, store: str, load: int, raw: DataFrame, stores: DataFrame, products: DataFrame,
                  weather: DataFrame) -> None:
     """Bring the mart in ``store`` up to date with the batches in ``raw``, as load number ``load`` (from 0).
@@ -36,31 +27,16 @@ def load_batches(spark: SparkSession, store: str, load: int, raw: DataFrame, sto
     Touched are the days of all rows in ``raw`` and the days that their invoice
     lines had before.  A later load without any stamped row writes nothing.
     """
-    new = snap.typed_batches(raw, TRANSACTIONS).select(*ORDER, "batch_id", "batch_time")
-    if load and new.isEmpty():
-        return
-    path = f"{store}/lines/load={load}"
-    if load:
-        old = spark.read.parquet(f"{store}/lines/load={load - 1}")
-        current_lines(old.unionByName(new)).write.mode("overwrite").parquet(path)
-        keys = new.select(*[F.col(k).alias(f"_{k}") for k in KEY]).distinct()
-        moved = old.join(keys, F.col(KEY[0]).eqNullSafe(F.col(f"_{KEY[0]}")) & F.col(KEY[1]).eqNullSafe(F.col(f"_{KEY[1]}")), "left_semi")
-        touched = new.select("trn_date").union(moved.select("trn_date"))
-    else:
-        current_lines(new).write.mode("overwrite").parquet(path)
-        touched = new.select("trn_date")
-    days = f"{store}/touched/load={load}"
-    touched.select(F.to_date("trn_date").alias("weather_date")).where("weather_date is not null").distinct().write.mode("overwrite").parquet(days)
-    lines = spark.read.parquet(path).withColumn("weather_date", F.to_date("trn_date"))
-    lines = lines.join(spark.read.parquet(days), "weather_date", "left_semi").drop("weather_date")
-    mart.sales_weather_mart(lines, stores, products, weather).write.mode("overwrite").parquet(f"{store}/mart/load={load}")
-    append_table(spark.read.parquet(days).withColumn("load", F.lit(load)), f"{store}/days")
+    def build(lines: DataFrame) -> None:
+        mart.sales_weather_mart(lines, stores, products, weather).write.mode("overwrite").parquet(f"{store}/mart/load={load}")
+
+    line_store.add_lines(spark, store, load, snap.typed_batches(raw, TRANSACTIONS).select(*ORDER, "batch_id", "batch_time"), build)
 
 
 def stored_mart(spark: SparkSession, store: str) -> DataFrame:
     """The mart as it stands, each row with the ``load`` that built its day."""
-    last = spark.read.parquet(f"{store}/days").groupBy("weather_date").agg(F.max("load").alias("load"))
-    return spark.read.parquet(f"{store}/mart").join(last, ["weather_date", "load"]).select("weather_date", *mart.MART_COLUMNS, "load")
+    current = line_store.of_last_load(spark.read.parquet(f"{store}/mart"), "weather_date", line_store.current_days(spark, store))
+    return current.select("weather_date", *mart.MART_COLUMNS, "load")
 
 
 def mart_incremental_refresh(spark: SparkSession, tables_dir: str, since: str = "2024-12-01 00:00:00") -> DataFrame:

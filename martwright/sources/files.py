@@ -137,18 +137,20 @@ def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str], columns:
     return rows.select(*picked, "src_path")
 
 
-def optional_input(reader, *args, **kwargs) -> DataFrame | None:
-    """Run a reader; ``None`` when its path does not exist or it yields no rows.
-
-    Only a missing path is tolerated; every other read error propagates.
-    """
+def if_present(reader, *args, **kwargs) -> DataFrame | None:
+    """Run a reader; ``None`` when its path does not exist.  Every other read error propagates."""
     try:
-        df = reader(*args, **kwargs)
+        return reader(*args, **kwargs)
     except AnalysisException as exc:
         if getattr(exc, "getCondition", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc):
             return None
         raise
-    return None if df.isEmpty() else df
+
+
+def optional_input(reader, *args, **kwargs) -> DataFrame | None:
+    """The same; ``None`` also when there are no rows."""
+    df = if_present(reader, *args, **kwargs)
+    return None if df is None or df.isEmpty() else df
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
