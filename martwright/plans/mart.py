@@ -71,13 +71,17 @@ def sales_facts(tx: DataFrame, grain: str = "day") -> DataFrame:
 
 def sales_weather_mart(tx: DataFrame, stores: DataFrame, products: DataFrame, weather: DataFrame,
                        grain: str = "day") -> DataFrame:
-    """Daily (or per-instant) sales and weather per store and product.
+    """Daily (or per-instant) sales and weather per store and product of current lines."""
+    return mart_of_facts(sales_facts(tx, grain), stores, products, weather, grain)
+
+
+def mart_of_facts(facts: DataFrame, stores: DataFrame, products: DataFrame, weather: DataFrame, grain: str = "day") -> DataFrame:
+    """The mart from sales per (period, store, product).
 
     ``weather`` has one row per (weather_date, lat4, lon4); it joins on the
     sale day and both rounded coordinates, and unmatched groups keep NULL
     weather.
     """
-    facts = sales_facts(tx, grain)
     dims = store_dimension(stores)
     prods = products.select(F.col("prd_id").alias("product_id"), F.col("prd_ctgry").alias("product_category"))
     w = weather.select(F.col("weather_date").alias("sale_day"), "lat4", "lon4", "temperature_avg", "precipitation")
