@@ -7,10 +7,14 @@ text (written quoted) stays apart from NULL (written as nothing).
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import posixpath
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,41 +104,47 @@ def read_csv_text(spark: SparkSession, paths: str | Sequence[str], columns: Sequ
             .option("enforceSchema", "false").schema(schema).csv(paths))
 
 
-def header_width(spark: SparkSession, paths: str | Sequence[str]) -> int:
-    """The most columns that the first line of any file can have."""
-    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
-    first = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    return (first.agg(F.max(F.length("header") - F.length(F.translate("header", ",", "")))).first()[0] or 0) + 1
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The names in the first line of a CSV file; no more than the start of the file is read."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    stream = file.getFileSystem(conf).open(file)
+    text, ends = b"", []
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        while more := bytes(stream.readNBytes(8192)):
+            text += more
+            ends = [m.start() for m in re.finditer(b"[\r\n]", text) if text.count(b'"', 0, m.start()) % 2 == 0][:1]
+            if ends:
+                break
+    finally:
+        stream.close()
+    line = text[:ends[0]] if ends else text
+    return tuple(next(csv.reader(io.StringIO(line.decode("utf-8-sig"), newline="")), []))
 
 
 def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Read many header CSV files as one text table, binding every value by its own file's header.
 
-    Files may list the columns in any order or lack some: each row is read
-    positionally, its file's header row (the first row read from the file)
-    is attached by a join on the file path, and each wanted column is looked
-    up by name in that header.  A column absent from a file's header is NULL
-    text.  A reordered header therefore never swaps values.  Adds
-    ``src_path``, the file each row came from.
+    Files may list the columns in any order or lack some.  Those with the same header are
+    read together, each value by its place in it, so all rows are scanned once
+    and a reordered header never swaps values.  A column absent from a file's header is
+    NULL text.  Adds ``src_path``, the file each row came from.
     """
-    width = header_width(spark, paths)
-    raw_cols = [f"_c{i}" for i in range(width)]
-    schema = ", ".join(f"{c} string" for c in raw_cols)
-    scanned = (
-        spark.read.options(**CSV_READ_OPTIONS).option("header", "false").schema(schema).csv(paths)
-        .select(F.array(*raw_cols).alias("vals"), F.col("_metadata.file_path").alias("src_path"),
-                F.monotonically_increasing_id().alias("_rid"))
-    )
-    # Row ids grow in read order within a task, and a file is read by one task
-    # (multi-line CSV is not split), so a file's first row has its smallest id.
-    headers = scanned.groupBy("src_path").agg(F.min("_rid").alias("_hid"),
-                                              F.min_by("vals", "_rid").alias("_header"))
-    rows = scanned.join(headers, "src_path").where(F.col("_rid") != F.col("_hid"))
-    picked = []
-    for c in columns:
-        pos = F.array_position("_header", F.lit(c)).cast("int")
-        picked.append(F.when(pos > 0, F.try_element_at("vals", pos)).alias(c))
-    return rows.select(*picked, "src_path")
+    files = [r.path for r in spark.read.format("binaryFile").load(paths).select("path").collect()]
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for file, header in zip(files, pool.map(lambda f: csv_header(spark, f), files)):
+            layouts.setdefault(header, []).append(file)
+    tables = [spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*columns, "src_path"]))]
+    for header, same in layouts.items():
+        if header:
+            schema = ", ".join(f"_c{i} string" for i in range(len(header)))
+            rows = spark.read.options(**CSV_READ_OPTIONS).option("header", "true").schema(schema).csv(same)
+            picked = [(F.col(f"_c{header.index(c)}") if c in header else F.lit(None).cast("string")).alias(c) for c in columns]
+            tables.append(rows.select(*picked, F.col("_metadata.file_path").alias("src_path")))
+    return reduce(DataFrame.unionByName, tables[1:] or tables)
 
 
 def if_present(reader, *args, **kwargs) -> DataFrame | None:
