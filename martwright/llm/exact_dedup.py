@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.work import text_or_empty, written
+from martwright.llm.work import CLEAN_SHUFFLES, settings, text_or_empty, written
 from martwright.sources.tables import read_table, run_folder
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -23,19 +23,13 @@ def update_state(spark: SparkSession, arrivals: str, schema, work: str) -> None:
     with new files continue it.  Rows of one digest are combined in each task
     before the shuffle.
     """
-    before = {k: spark.conf.get(k, None) for k in (STATE_STORE, RESERVE)}
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    spark.conf.set(RESERVE, "false")
-    try:
+    with settings(spark, {STATE_STORE: ROCKSDB, RESERVE: "false", CLEAN_SHUFFLES: "true"}):
         stream = spark.readStream.schema(schema).parquet(arrivals)
         state = stream.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"), F.max("doc_id").alias("keep_id"),
                                              F.max_by("locator", "doc_id").alias("keep_locator"))
         (state.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
          .foreachBatch(lambda rows, n: rows.write.mode("overwrite").parquet(f"{work}/state/batch={n}"))
          .trigger(availableNow=True).start().awaitTermination())
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def current_state(spark: SparkSession, work: str) -> DataFrame:

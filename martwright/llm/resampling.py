@@ -15,10 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.work import portions, written
+from martwright.llm.work import portions, row_numbers, written
 from martwright.sources.tables import read_table
 
 #: Lower-cases A-Z and turns every ASCII character that is neither letter nor digit into a space.
@@ -126,15 +126,11 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, least_words:
     chance = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / F.lit(4294967296.0)
     scored = weigh(docs, gains, longest).withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance))))
     order = [F.col("n_words") < least_words, F.desc("score"), F.asc_nulls_last("doc_id")]
-    # Row ids of sorted ranges hold the range above bit 33 and the place in it below.
-    ranges = scored.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id())
-    placed = written(ranges, "resampled").withColumn("_range", F.shiftright("_row", 33))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-              .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    scored = written(scored, "resampling-scores")
+    placed = written(scored.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()), "resampled", (scored,))
     drawn = placed.where(F.col("n_words") >= least_words).count() * percent // 100
-    rank = F.col("_start") + F.col("_row").bitwiseAND((1 << 33) - 1) + 1
-    return placed.join(starts, "_range").select("doc_id", "n_features", "weight", "score", F.when(rank <= drawn, rank).alias("rank"))
+    rank = F.col("_place") + 1
+    return row_numbers(placed, "_row", "_place").select("doc_id", "n_features", "weight", "score", F.when(rank <= drawn, rank).alias("rank"))
 
 
 def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,7 +163,7 @@ def links_of_large(members: DataFrame, limit: int, tenths: int) -> DataFrame:
     links = written(confirmed(met.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), members, tenths), "set-join-links")
 
     known = components(links)
-    placed = written(lists.join(known, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node"), "set-join-placed")
+    placed = written(lists.join(known, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node"), "set-join-placed", (lists,))
     largest = (placed.groupBy("t", "component").agg(F.count(F.lit(1)).alias("k")).groupBy("t")
                .agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1"))
     outside = placed.join(largest, "t").where("component <> main")
@@ -193,7 +193,7 @@ def similar_groups(docs: DataFrame, words: int = 3, tenths: int = 9) -> DataFram
     equal = sets.where("n > 0").groupBy(*key).agg(F.min("doc_id").alias("head"))
     heads = written(sets.select("doc_id", *key).join(equal, key, "left").select("doc_id", "n", F.coalesce("head", "doc_id").alias("head")), "set-join-heads")
     single = heads.where("doc_id = head and n > 0").select("doc_id").distinct()
-    apart = written(sets.join(single, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "n", "first"), "set-join-distinct")
+    apart = written(sets.join(single, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "n", "first"), "set-join-distinct", (sets,))
 
     limit = boundary(apart, tenths)
     chosen = written(possible(apart, limit * tenths // 10, tenths), "set-join-possible")
@@ -205,7 +205,7 @@ def similar_groups(docs: DataFrame, words: int = 3, tenths: int = 9) -> DataFram
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     again = texts.join(chosen.hint("shuffle_hash"), "doc_id").mapInPandas(whole, f"doc_id {kind}, n long, members array<long>")
-    members = written(again.dropDuplicates(["doc_id"]), "set-join-members")
+    members = written(again.dropDuplicates(["doc_id"]), "set-join-members", (chosen,))
     found = components(links_of_small(apart, limit, tenths).union(links_of_large(members, limit, tenths)))
     return (heads.join(found, F.col("head") == F.col("node"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "head").alias("component_id")))

@@ -18,7 +18,7 @@ def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int)
     v = F.col(vector_col).cast("array<double>")
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.where(F.col(vector_col).isNotNull() & ~bad).select(F.col(id_col).cast("long").alias("id"), F.transform(v, lambda x: F.floor(x * scale)).alias("v"))
-    return usable.withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)))
+    return usable.withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)))
 
 
 def matrix(rows: pd.Series, width: int) -> np.ndarray:

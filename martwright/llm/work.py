@@ -3,24 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.sources.files import remove_folder
 from martwright.sources.tables import run_folder
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+#: Deletes a finished query's shuffle files at once rather than when the driver next collects garbage.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The folder of every table that ``written`` made and that is still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    try:
+        for k, v in values.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def written(df: DataFrame, job: str, spent: tuple[DataFrame, ...] = ()) -> DataFrame:
     """``df`` written once below the shared folder and read back.
 
     Later steps then read finished files instead of repeating the work, also
-    after the loss of an executor.
+    after the loss of an executor.  ``spent`` are earlier results of this function
+    that nothing but ``df`` still reads; their files are removed once ``df`` is complete.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, job)
+    with settings(spark, {CLEAN_SHUFFLES: "true"}):
+        df.write.parquet(folder)
+    for table in spent:
+        remove_folder(spark, _folders.pop(table))
+    out = spark.read.schema(df.schema).parquet(folder)
+    _folders[out] = folder
+    return out
+
+
+def row_numbers(rows: DataFrame, row: str, out: str) -> DataFrame:
+    """Add ``out``: the place, from 0, of each row in the order of ``row``, as ``monotonically_increasing_id`` gave it.
+
+    Such ids hold the number of a partition above bit 33 and the place in it below,
+    so only the partitions' sizes have to be summed.
     """
-    folder = run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    part = F.shiftright(row, 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+              .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    place = F.col("_start") + F.col(row).bitwiseAND((1 << 33) - 1)
+    return rows.withColumn("_part", part).join(starts, "_part").withColumn(out, place).drop("_part", "_start")
 
 
 def text_or_empty(text: str | Column) -> Column:
@@ -37,7 +80,7 @@ def portions(texts: pd.Series, characters: int = 2_000_000) -> Iterator[pd.Serie
 def starts_within(df: DataFrame, group: str, row: str, size: str, out: str, per_bucket: int = 20_000) -> DataFrame:
     """Add ``out``: the total ``size`` of all earlier rows of the same ``group``.
 
-    Rows are ordered by a hash of ``row``, a unique long.  Each group is dealt
+    Rows are ordered by a hash of ``row``, then by ``row`` itself; rows that share it come in any order.  Each group is dealt
     over buckets of about ``per_bucket`` rows; only the bucket totals are summed
     group-wide, so a group that holds most rows still spreads over many tasks.
     A NULL group is a group of its own.

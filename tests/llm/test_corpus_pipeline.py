@@ -32,3 +32,19 @@ def test_rows_without_id_and_repeated_rows_are_kept_once(spark):
     mixed = Counter(r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
     assert 9 <= sum(mixed.values()) <= 12
     assert all(mixed[t] <= 2 * n for t, n in Counter(t for _, t in rows).items())
+
+
+def test_columns_with_the_names_of_keys_pass_through(spark):
+    rows = [(i, f"text {i // 2} " * 80, "s", f"mine {i}", i) for i in range(6)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", _row string, _copy long")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        assert {tuple(r) for r in out.collect()} <= set(rows)
+
+
+def test_the_mix_is_the_same_however_the_rows_are_read(spark):
+    rows = [(i, f"w{i % 900} " * (5 + i % 40), "ab"[i % 7 == 0]) for i in range(3000)]
+    one = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    assert sorted(map(tuple, corpus_pipeline.mixing.mix(one, per_shard=50).collect())) == sorted(
+        map(tuple, corpus_pipeline.mixing.mix(one.repartition(13), per_shard=50).collect()))
