@@ -20,32 +20,42 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return language_id.recognised(docs, language_id.train(docs, language_id.vocabulary_file()))
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` written with ``_row``, a key that is unique also where ids are missing or repeated."""
-    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline-keyed")
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` written with a key that is unique also where ids are missing or repeated, and the key's name, new to ``docs``."""
+    key = "_row"
+    while key in docs.columns:
+        key = f"_{key}"
+    return written(docs.withColumn(key, F.monotonically_increasing_id()), "pipeline-keyed"), key
+
+
+def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows whose key isn't among the dropped ones, a narrow table that Spark broadcasts if it is small."""
+    return rows.join(written(dropped, "pipeline-dropped"), key, "left_anti").drop(key)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of identical texts, the one with the largest id."""
-    rows = keyed(docs)
-    groups = exact_dedup.exact_groups(rows.withColumn("doc_id", F.struct("doc_id", "_row")))
-    return rows.join(groups.where("kept").select("doc_id._row"), "_row", "left_semi").select(docs.columns)
+    rows, key = keyed(docs)
+    groups = exact_dedup.exact_groups(rows.select(F.struct("doc_id", key).alias("doc_id"), "text"))
+    return without(rows, groups.where("not kept").select(f"doc_id.{key}"), key)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row, the one with the smallest id, of each group whose sets of five neighbouring words are linked at a similarity of 0.8."""
-    rows = keyed(docs)
-    groups = set_join.similar_groups(rows.withColumn("doc_id", F.col("_row")), words=5, tenths=8).withColumnRenamed("doc_id", "_row")
-    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows, key = keyed(docs)
+    groups = set_join.similar_groups(rows.select(F.col(key).alias("doc_id"), "text"), words=5, tenths=8)
+    members = written(rows.select(F.col(key).alias("row"), "doc_id").join(groups.withColumnRenamed("doc_id", "row"), "row"), "pipeline-groups")
+    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("row"))
+    return without(rows, members.join(kept, "row", "left_anti").select(F.col("row").alias(key)), key)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their target weights."""
-    rows = keyed(docs)
-    copies = mixing.whole_copies(mixing.mix(rows.withColumn("doc_id", F.col("_row")))).where("copies > 0")
-    return rows.join(copies.select(F.col("doc_id").alias("_row"), F.explode(F.expr("sequence(1, copies)")).alias("_copy")), "_row").select(docs.columns)
+    rows, key = keyed(docs)
+    copies = mixing.whole_copies(mixing.mix(rows.select(F.col(key).alias("doc_id"), "text", "source"))).where("copies > 0")
+    repeated = copies.select(F.col("doc_id").alias(key), F.explode(F.expr("sequence(1, copies)")).alias("copy")).drop("copy")
+    return rows.join(written(repeated, "pipeline-copies"), key).drop(key)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
