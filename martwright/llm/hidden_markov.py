@@ -64,6 +64,14 @@ def encode(texts: DataFrame, buckets: int, most: int) -> DataFrame:
 EXCHANGED = "part long, bucket int, at binary, n binary, uses binary, sums binary"
 
 
+def leanings(words: list[bytes], states: int, seed: int) -> np.ndarray:
+    """Between 0.5 and 1.5 for each word and state, by the word alone, so that training starts alike however words are dealt."""
+    x = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))[:, None] + np.uint64(1 << 32) * np.arange(1, states + 1, dtype=np.uint64) + np.uint64(seed)
+    for _ in range(2):
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return 0.5 + (x >> np.uint64(11)) / 2.0**53
+
+
 def placed_words(encoded: DataFrame, states: int, seed: int) -> DataFrame:
     """Each part's words with their counts over all parts and first uses; ``total`` and ``distinct`` are those of the bucket."""
     def merged(rows):
@@ -74,7 +82,7 @@ def placed_words(encoded: DataFrame, states: int, seed: int) -> DataFrame:
         n = np.zeros(len(place), "<i8")
         for a, times in zip(at, rows["times"]):
             n[a] += np.frombuffer(times, "<i8")
-        uses = HiddenMarkov.initial(n + 0.1, states, seed + int(rows["bucket"].iloc[0])).emit * n.sum() / states
+        uses = (n + 0.1)[:, None] * leanings(sorted(place), states, seed) / states
         return pd.DataFrame({"part": rows["part"], "bucket": rows["bucket"], "at": [a.tobytes() for a in at], "n": [n[a].tobytes() for a in at],
                              "uses": [uses[a].astype("<f4").tobytes() for a in at], "total": n.sum(), "distinct": np.count_nonzero(n)})
 
@@ -172,11 +180,12 @@ def model_of(words: pd.DataFrame, total: int, distinct: int) -> tuple[HiddenMark
     return HiddenMarkov.from_uses(sums, uses, smoothed(n, total, distinct), smoothed(0, total, distinct)), n
 
 
-def train(texts: DataFrame, words: DataFrame, total: int, distinct: int, states: int, passes: int, longest: int = 50_000) -> DataFrame:
+def train(texts: DataFrame, words: DataFrame, spent: DataFrame, total: int, distinct: int, states: int, passes: int, longest: int = 50_000) -> DataFrame:
     """Baum-Welch: in each pass every part learns with its own words, and each bucket adds up the uses of its words.
 
     Texts over ``longest`` tokens are learned from in parts of that length, which
-    bounds the memory of a pass.
+    bounds the memory of a pass.  ``spent`` is the written table behind ``words``,
+    removed like that of each pass once the next one is complete.
     """
     def learn(texts, words):
         words = words.sort_values("bucket")
@@ -199,7 +208,7 @@ def train(texts: DataFrame, words: DataFrame, total: int, distinct: int, states:
 
     for _ in range(passes):
         used = texts.select("part", "held_out", "data").groupBy("part").cogroup(words.groupBy("part")).applyInPandas(learn, EXCHANGED)
-        words = written(used.groupBy("bucket").applyInPandas(add, EXCHANGED), "markov-words")
+        words = spent = written(used.groupBy("bucket").applyInPandas(add, EXCHANGED), "markov-words", (spent,))
     return words
 
 
@@ -216,15 +225,17 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 8, passes: int
     alone.  Without any training text every word is unseen.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty("text").alias("text"))
-    encoded = written(encode(texts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), part), "markov-texts")
-    words = written(placed_words(encoded, states, seed=1), "markov-words")
+    # A bucket holds its words once for every part, so buckets grow in number with the parts.
+    buckets = 16 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // (10 * part)
+    encoded = written(encode(texts, buckets, part), "markov-texts")
+    words = placed = written(placed_words(encoded, states, seed=1), "markov-words")
     size = (words.groupBy("bucket").agg(F.first("total").alias("total"), F.first("distinct").alias("distinct"))
             .agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct")).first())
     total, distinct = size.total, size.distinct
     first = np.vstack([np.zeros(states), HiddenMarkov.initial(np.ones(1), states, 1).move * 1e6, np.full(states, total / states)])
     words = words.select("part", "bucket", "at", "n", "uses", F.lit(first.tobytes()).alias("sums"))
     texts = encoded.where("bucket = -1").select("part", "doc_id", "held_out", "data")
-    words = train(texts, words, total, distinct, states, passes)
+    words = train(texts, words, placed, total, distinct, states, passes)
 
     def score(texts, words):
         model, n = model_of(words, total, distinct)
