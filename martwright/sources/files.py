@@ -12,10 +12,13 @@ import datetime as dt
 import io
 import posixpath
 import re
+import time
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +85,36 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def claim(spark: SparkSession, paths: Sequence[str], hours: float = 6.0) -> list[str]:
+    """Create the files that don't exist yet, each atomically; returns those that this caller now holds.
+
+    A file older than ``hours`` belongs to a run that broke off: one caller can take it
+    over, by moving it aside first.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def take(name: str) -> bool:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        store = path.getFileSystem(conf)
+        if store.createNewFile(path):
+            return True
+        try:
+            age = time.time() - store.getFileStatus(path).getModificationTime() / 1000
+            aside = jvm.org.apache.hadoop.fs.Path(path.getParent(), f"_broken-off-{uuid.uuid4().hex}")
+            return age > hours * 3600 and store.rename(path, aside) and store.createNewFile(path)
+        except Py4JJavaError:  # its holder has just released it
+            return False
+
+    with ThreadPoolExecutor(16) as pool:
+        return [name for name, mine in zip(paths, pool.map(take, paths)) if mine]
+
+
+def release(spark: SparkSession, claimed: Sequence[str]) -> None:
+    """Remove files that ``claim`` gave to this caller."""
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(lambda name: remove_folder(spark, name), claimed))
+
+
 def batch_folder_name(table: str, run_time: dt.datetime) -> str:
     """``<table>_<yyyy-MM-dd_HH-mm-ss>`` for a run time."""
     return f"{table}_{run_time.strftime(STAMP_FORMAT)}"
