@@ -1,8 +1,8 @@
 """Cleansing jobs: conform each drop, report rule violations, normalise text and
 write a cleaned batch under a run-stamped folder.
 
-The quality report and the cleaned rows are two narrow plans over the same
-scan; neither removes a row.  The report is written beside the cleaned
+The violations are counted while the cleaned rows are written, in one scan of the
+drop; no row is removed.  The report is written beside the cleaned
 batch as a small Parquet table.
 """
 
@@ -27,8 +27,8 @@ from martwright.contracts import (
 from martwright.functions.parse import parse_date, parse_number
 from martwright.functions.text import normalize_email, normalize_phone
 from martwright.operators.conform import cast_to_contract, conform, normalize, stringify
-from martwright.operators.quality import format_violations, quality_report, required_violations
-from martwright.sources.files import batch_folder_name, write_csv_batch
+from martwright.operators.quality import format_violations, quality_report, report_while, required_violations
+from martwright.sources.files import CSV_READ_OPTIONS, batch_folder_name, write_csv_batch
 from martwright.sources.tables import read_table, run_folder
 
 
@@ -40,13 +40,17 @@ def cleanse(raw: DataFrame, contract: TableContract, out_root: str, run_time: dt
     under ``<out_root>/<table>_<stamp>/``; the report is Parquet under
     ``<out_root>/quality/<table>_<stamp>/``.
     """
-    conformed = conform(raw, contract, keep=("src_file",))
-    report = quality_report(conformed, contract)
-    cleaned = normalize(conformed, contract)
     stamp = batch_folder_name(contract.name, run_time)
+
+    def write(rows: DataFrame) -> None:
+        write_csv_batch(normalize(rows, contract), out_root, contract.name, run_time)
+
+    conformed = conform(raw, contract, keep=("src_file",))
+    report = report_while(conformed, contract, write)
     report.write.mode("overwrite").parquet(f"{out_root}/quality/{stamp}")
-    write_csv_batch(cleaned, out_root, contract.name, run_time)
-    return cleaned, report
+    schema = normalize(conformed, contract).schema
+    cleaned = raw.sparkSession.read.options(**CSV_READ_OPTIONS).option("header", "true").schema(schema).csv(f"{out_root}/{stamp}")
+    return cleaned, raw.sparkSession.read.parquet(f"{out_root}/quality/{stamp}")
 
 
 def cleanse_table(spark: SparkSession, tables_dir: str, contract: TableContract,
