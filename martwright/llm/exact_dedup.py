@@ -69,7 +69,9 @@ def exact_groups(docs: DataFrame, digest=lambda text: F.sha2(text, 256)) -> Data
     work = run_folder(spark, "exact-dedup-state")
     update_state(spark, keyed.inputFiles()[0].rpartition("/")[0], keyed.schema, work)
     members = keyed.join(current_state(spark, work), "digest")
-    if clash := differing_digests(texts, members).head(1):
+    with settings(spark, {CLEAN_SHUFFLES: "true"}):
+        clash = differing_digests(texts, members).head(1)
+    if clash:
         raise ValueError(f"two different texts share the digest {clash[0].digest}")
     return members.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                           F.col("digest").alias("text_sha256"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import local
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -19,6 +20,8 @@ from martwright.sources.tables import run_folder
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: The folder of every table that ``written`` made and that is still in use.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: The same folders in order, for each thread.
+_thread = local()
 
 
 @contextmanager
@@ -49,6 +52,16 @@ def written(df: DataFrame, job: str, spent: tuple[DataFrame, ...] = ()) -> DataF
         remove_folder(spark, _folders.pop(table))
     out = spark.read.schema(df.schema).parquet(folder)
     _folders[out] = folder
+    _thread.made = [*getattr(_thread, "made", []), folder]
+    return out
+
+
+def concluded(spark: SparkSession, make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """The result of ``make`` written, and all tables that ``make`` wrote on the way removed."""
+    before = set(getattr(_thread, "made", []))
+    out = written(make(), job)
+    for folder in set(_thread.made) - before - {_folders[out]}:
+        remove_folder(spark, folder)
     return out
 
 
