@@ -7,11 +7,13 @@ of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import exact_dedup, language_id, mixing, packing, set_join, tokens
-from martwright.llm.work import written
+from martwright.llm.work import concluded, written
 from martwright.sources.tables import read_table
 
 
@@ -28,34 +30,45 @@ def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
     return written(docs.withColumn(key, F.monotonically_increasing_id()), "pipeline-keyed"), key
 
 
-def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+def without(rows: DataFrame, dropped: Callable[[], DataFrame], key: str) -> DataFrame:
     """The rows whose key isn't among the dropped ones, a narrow table that Spark broadcasts if it is small."""
-    return rows.join(written(dropped, "pipeline-dropped"), key, "left_anti").drop(key)
+    return rows.join(concluded(rows.sparkSession, dropped, "pipeline-dropped"), key, "left_anti").drop(key)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of identical texts, the one with the largest id."""
     rows, key = keyed(docs)
-    groups = exact_dedup.exact_groups(rows.select(F.struct("doc_id", key).alias("doc_id"), "text"))
-    return without(rows, groups.where("not kept").select(f"doc_id.{key}"), key)
+
+    def copies() -> DataFrame:
+        groups = exact_dedup.exact_groups(rows.select(F.struct("doc_id", key).alias("doc_id"), "text"))
+        return groups.where("not kept").select(f"doc_id.{key}")
+
+    return without(rows, copies, key)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row, the one with the smallest id, of each group whose sets of five neighbouring words are linked at a similarity of 0.8."""
     rows, key = keyed(docs)
-    groups = set_join.similar_groups(rows.select(F.col(key).alias("doc_id"), "text"), words=5, tenths=8)
-    members = written(rows.select(F.col(key).alias("row"), "doc_id").join(groups.withColumnRenamed("doc_id", "row"), "row"), "pipeline-groups")
-    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
-    kept = members.groupBy("component_id").agg(first.alias("row"))
-    return without(rows, members.join(kept, "row", "left_anti").select(F.col("row").alias(key)), key)
+
+    def copies() -> DataFrame:
+        groups = set_join.similar_groups(rows.select(F.col(key).alias("doc_id"), "text"), words=5, tenths=8)
+        members = written(rows.select(F.col(key).alias("row"), "doc_id").join(groups.withColumnRenamed("doc_id", "row"), "row"), "pipeline-groups")
+        first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+        kept = members.groupBy("component_id").agg(first.alias("row"))
+        return members.join(kept, "row", "left_anti").select(F.col("row").alias(key))
+
+    return without(rows, copies, key)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their target weights."""
     rows, key = keyed(docs)
-    copies = mixing.whole_copies(mixing.mix(rows.select(F.col(key).alias("doc_id"), "text", "source"))).where("copies > 0")
-    repeated = copies.select(F.col("doc_id").alias(key), F.explode(F.expr("sequence(1, copies)")).alias("copy")).drop("copy")
-    return rows.join(written(repeated, "pipeline-copies"), key).drop(key)
+
+    def repeated() -> DataFrame:
+        copies = mixing.whole_copies(mixing.mix(rows.select(F.col(key).alias("doc_id"), "text", "source"))).where("copies > 0")
+        return copies.select(F.col("doc_id").alias(key), F.explode(F.expr("sequence(1, copies)")).alias("copy")).drop("copy")
+
+    return rows.join(concluded(spark, repeated, "pipeline-copies"), key).drop(key)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
