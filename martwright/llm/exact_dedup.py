@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.work import CLEAN_SHUFFLES, settings, text_or_empty, written
@@ -49,20 +49,21 @@ def differing_digests(texts: DataFrame, members: DataFrame) -> DataFrame:
             .groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"))
 
 
-def exact_groups(docs: DataFrame, digest=lambda text: F.sha2(text, 256)) -> DataFrame:
+def exact_groups(docs: DataFrame, digest=lambda text: F.sha2(text, 256), locator: Column | None = None) -> DataFrame:
     """Group documents whose texts are the same bytes; the row with the largest id of each group stays.
 
     Takes ``doc_id`` and ``text`` of ``docs`` and returns one row per input row:
     ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` (the digest).
     A NULL text counts as empty.  Rows without an id stay only if no row of their
     group has one.  Rows that repeat both id and text count in ``group_size`` and
-    share one answer.  An empty table gives an empty result.  Should two texts
+    share one answer.  ``locator`` tells where a row's text is kept, by default its
+    file.  An empty table gives an empty result.  Should two texts
     ever share a digest, the job stops rather than lose one.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    keyed = written(texts.select("doc_id", digest(F.col("text")).alias("digest"), F.input_file_name().alias("locator")),
-                    "exact-dedup-digests")
+    place = F.input_file_name() if locator is None else locator
+    keyed = written(docs.select("doc_id", digest(text_or_empty("text")).alias("digest"), place.alias("locator")), "exact-dedup-digests")
     if keyed.isEmpty():
         return keyed.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(0).cast("long").alias("group_size"),
                             F.lit(True).alias("kept"), F.col("digest").alias("text_sha256"))

@@ -48,3 +48,14 @@ def test_the_mix_is_the_same_however_the_rows_are_read(spark):
     one = spark.createDataFrame(rows, SCHEMA).coalesce(1)
     assert sorted(map(tuple, corpus_pipeline.mixing.mix(one, per_shard=50).collect())) == sorted(
         map(tuple, corpus_pipeline.mixing.mix(one.repartition(13), per_shard=50).collect()))
+
+
+def test_rows_of_a_table_have_keys_that_never_change(spark, tmp_path):
+    rows = [(i % 50, f"t{i}", "s") for i in range(2000)]
+    spark.createDataFrame(rows, SCHEMA).repartition(5).write.option("maxRecordsPerFile", 150).parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    table, key = corpus_pipeline.keyed(docs)
+    first = {r.text: r[key] for r in table.collect()}
+    assert len(set(first.values())) == 2000
+    assert {r.text: r[key] for r in table.select("text", key).repartition(3).collect()} == first
+    assert table.drop(key).columns == docs.columns
