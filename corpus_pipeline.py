@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm import exact_dedup, language_id, mixing, packing, set_join, tokens
@@ -23,11 +24,22 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` written with a key that is unique also where ids are missing or repeated, and the key's name, new to ``docs``."""
+    """``docs`` with a key that is unique also where ids are missing or repeated, and the key's name, new to ``docs``.
+
+    Rows of a table are known by their file and their place in it, which never
+    change, so nothing has to be written.  Any other ``docs`` are written with their keys.
+    """
     key = "_row"
-    while key in docs.columns:
+    while any(c.startswith(key) for c in docs.columns):
         key = f"_{key}"
-    return written(docs.withColumn(key, F.monotonically_increasing_id()), "pipeline-keyed"), key
+    file, place = f"{key}_file", f"{key}_place"
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(place))
+    except AnalysisException:
+        return written(docs.withColumn(key, F.monotonically_increasing_id()), "pipeline-keyed"), key
+    number = F.row_number().over(Window.orderBy(file)).cast("long")
+    files = written(placed.select(file).distinct().withColumn(key, F.shiftleft(number, 40)), "pipeline-files")
+    return placed.join(files, file).withColumn(key, F.col(key) + F.col(place)).drop(file, place), key
 
 
 def without(rows: DataFrame, dropped: Callable[[], DataFrame], key: str) -> DataFrame:
@@ -40,7 +52,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     rows, key = keyed(docs)
 
     def copies() -> DataFrame:
-        groups = exact_dedup.exact_groups(rows.select(F.struct("doc_id", key).alias("doc_id"), "text"))
+        groups = exact_dedup.exact_groups(rows.select(F.struct("doc_id", key).alias("doc_id"), "text"), locator=F.col(f"doc_id.{key}").cast("string"))
         return groups.where("not kept").select(f"doc_id.{key}")
 
     return without(rows, copies, key)
