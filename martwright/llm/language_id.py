@@ -17,7 +17,7 @@ from martwright.llm.work import written
 from martwright.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Longer runs of letters are scored in parts of this length.
+#: Longest piece in letters.  Longer runs of letters are learned from in parts of this length, but scored whole.
 PART = 32
 #: Probability of a letter that no piece of the vocabulary covers.
 UNSEEN = 1e-8
@@ -35,11 +35,8 @@ def fixed_pieces(model_file: str) -> list[str]:
 
 
 def words_in(text: str) -> list[str]:
-    """Lower-cased runs of letters with a blank in front, cut into parts of bounded length."""
-    words = WORD.findall(text.lower())
-    if max(map(len, words), default=0) < PART:
-        return [" " + w for w in words]
-    return [(" " + w)[i:i + PART] for w in words for i in range(0, len(w) + 1, PART)]
+    """Lower-cased runs of letters with a blank in front."""
+    return [" " + w for w in WORD.findall(text.lower())]
 
 
 class Segmenter:
@@ -71,7 +68,7 @@ class Segmenter:
             at = np.flatnonzero(lengths == n)
             codes = self._codes([words[i] for i in at], n)
             h, found = np.zeros_like(codes), {}
-            for k in range(1, n + 1):
+            for k in range(1, min(n, max(self.by_length, default=1)) + 1):
                 h = h[:, :n - k + 1] * MIX + codes[:, k - 1:]
                 if k in self.by_length:
                     known, ids = self.by_length[k]
@@ -94,9 +91,21 @@ class Segmenter:
         return a
 
     def log_scores(self, words: list[str], p: np.ndarray) -> np.ndarray:
+        """Log probability of each word, of any length, summed over all its segmentations.
+
+        Only prefixes that a piece can still reach back to are kept; they are scaled now
+        and then, as the probability of a long word is too small for a number.
+        """
         out = np.zeros((len(words), p.shape[1]))
         for at, found in self.grouped(words):
-            out[at] = np.log(self.forward(found, p)[:, -1])
+            recent = [np.ones((len(at), p.shape[1]))]
+            for end in range(1, found[1].shape[1] + 1):
+                recent.append(sum(recent[-k] * p[ids[:, end - k]] for k, ids in found.items() if k <= end))
+                del recent[:-max(found)]
+                if end % PART == 0:
+                    out[at] += np.log(recent[-1])
+                    recent = [a / recent[-1] for a in recent]
+            out[at] += np.log(recent[-1])
         return out
 
     def expected(self, words: list[str], times: np.ndarray, p: np.ndarray) -> np.ndarray:
@@ -131,7 +140,7 @@ def training_words(labelled: DataFrame, per_language: int) -> DataFrame:
     def count(batches):
         for rows in batches:
             for lang, texts in rows.groupby("lang")["text"]:
-                n = Counter(w for t in texts for w in words_in(t))
+                n = Counter(w[i:i + PART] for t in texts for w in words_in(t) for i in range(0, len(w), PART))
                 yield pd.DataFrame({"lang": lang, "word": list(n.keys()), "n": list(n.values())})
 
     return chosen.mapInPandas(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))

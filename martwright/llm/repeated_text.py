@@ -19,6 +19,9 @@ from martwright.sources.tables import read_table
 A, B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 #: Bytes of the strings that sampled positions are chosen by.
 CORE = 40
+#: Windows a range may have in each closer look at where repeats begin and end.
+WIDTHS = (12, 1)
+NAMED = "key long, lo int, hi int, at int, core long, around long"
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
@@ -86,7 +89,7 @@ def parts(rows: pd.DataFrame, most: int = 2 << 20):
 
 
 def samples(texts: DataFrame, length: int) -> DataFrame:
-    """Sampled positions with the windows that choose them (``lo`` to ``hi``), named by their core and by all bytes of any such window."""
+    """Sampled positions (``at``) with the windows that choose them (``lo`` to ``hi``), named by their core and by all bytes of any such window."""
     reach = length - CORE
 
     def find(batches):
@@ -96,30 +99,48 @@ def samples(texts: DataFrame, length: int) -> DataFrame:
                 lo, hi, at = sampled(hashes, starts, ends, length)
                 text = np.searchsorted(ends, at, side="right")
                 around = hashes.of(np.maximum(at - reach, starts[text]), np.minimum(at + length, ends[text]))
-                yield pd.DataFrame({"key": rows["key"].to_numpy()[text], "lo": lo - starts[text], "hi": hi - starts[text],
+                yield pd.DataFrame({"key": rows["key"].to_numpy()[text], "lo": lo - starts[text], "hi": hi - starts[text], "at": at - starts[text],
                                     "core": hashes.of(at, at + CORE).view(np.int64), "around": (around + (at - lo).astype(np.uint64)).view(np.int64)})
 
-    return texts.select("key", "text").mapInPandas(find, "key long, lo int, hi int, core long, around long")
+    return texts.select("key", "text").mapInPandas(find, NAMED)
 
 
-def repeated_windows(texts: DataFrame, doubtful: DataFrame, length: int) -> DataFrame:
-    """Single windows (``key``, ``lo``, ``hi`` = ``lo``) out of the ``doubtful`` ranges whose bytes occur more than once."""
-    def each(batches):
+def narrowed(texts: DataFrame, doubtful: DataFrame, length: int, width: int) -> DataFrame:
+    """The ``doubtful`` ranges cut into ranges of up to ``width`` windows, named in the same way.
+
+    Cuts lie at fixed distances from the sampled position, so equal windows fall into
+    the same cut.  A range's core is what all windows of its cut share.
+    """
+    def cut(batches):
         for batch in batches:
             for rows in parts(batch):
                 hashes, starts, _ = laid_out(list(rows["text"]))
-                lo, hi = (np.concatenate([[x[end] for x in xs] for xs in rows["ranges"]]).astype(np.int64) for end in ("lo", "hi"))
+                lo, hi, at = (np.concatenate([[x[end] for x in xs] for xs in rows["ranges"]]).astype(np.int64) for end in ("lo", "hi", "at"))
                 text = np.repeat(np.arange(len(rows)), rows["ranges"].map(len))
-                n = hi - lo + 1
-                window = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(lo, n)
-                text = np.repeat(text, n)
-                at = window + starts[text]
-                yield pd.DataFrame({"key": rows["key"].to_numpy()[text], "lo": window, "name": hashes.of(at, at + length).view(np.int64)})
-
-    ranges = doubtful.groupBy("key").agg(F.collect_set(F.struct("lo", "hi")).alias("ranges"))
-    named = written(texts.select("key", "text").join(ranges.hint("shuffle_hash"), "key").mapInPandas(each, "key long, lo int, name long"), "repeats-windows")
-    again = named.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
-    return named.join(again, "name").select("key", "lo", F.col("lo").alias("hi"))
+                near, far = (at - hi) // width, (at - lo) // width
+                n = far - near + 1
+                step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(near, n)
+                text, lo, hi, at = (np.repeat(x, n) for x in (text, lo, hi, at))
+                first, last = at - step * width - width + 1, at - step * width
+                lo, hi, base = np.maximum(lo, first), np.minimum(hi, last), starts[text]
+                # A single window is its own core; half of it then serves as its second name.
+                around = hashes.of(base + lo, base + hi + (length if width > 1 else length // 2)) + (at - lo).astype(np.uint64)
+                yield pd.DataFrame({"key": rows["key"].to_numpy()[text], "lo": lo, "hi": hi, "at": at,
+                                    "core": hashes.of(base + last, base + first + length).view(np.int64), "around": around.view(np.int64)})
+
+    ranges = doubtful.groupBy("key").agg(F.collect_set(F.struct("lo", "hi", "at")).alias("ranges"))
+    return texts.select("key", "text").join(ranges.hint("shuffle_hash"), "key").mapInPandas(cut, NAMED)
+
+
+def judged(found: DataFrame, job: str) -> DataFrame:
+    """The named ranges whose core occurs again: ``whole`` if all their windows do, ``doubtful`` if they need a closer look."""
+    found = written(found, f"{job}-named")
+    named = found.groupBy("core", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "lo")).alias("one"))
+    cores = named.groupBy("core").agg(F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("single")).where("total > 1")
+    known = found.join(named.join(cores, "core"), ["core", "around"])
+    # One place stands for all equal surroundings, so others can be compared with them.
+    stands = (F.col("n") == 1) | ((F.col("single") > 0) & (F.col("one") == F.struct("key", "lo")))
+    return written(known.select("key", "lo", "hi", "at", (F.col("n") > 1).alias("whole"), stands.alias("doubtful")), f"{job}-judged", spent=(found,))
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -127,8 +148,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     Strings never cross texts; the other place may be in the same text, and both may
     overlap.  All are judged on the texts as given.  Positions whose surroundings
-    occur again as a whole settle all windows around them; only where a repeat begins
-    or ends are windows compared one by one.  Counts are combined in each task first,
+    occur again as a whole settle all windows around them; where a repeat begins or ends,
+    ever shorter ranges of windows are compared, down to single ones.  Counts are combined in each task first,
     so a passage that most texts share spreads over all tasks.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``spans`` (maximal removed
@@ -136,16 +157,12 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     shorter than ``length`` stay whole.  Repeated rows are repeats of each other.
     """
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), text_or_empty("text").cast("binary").alias("text"))
-    found = written(samples(texts.where(F.length("text") >= length), length), "repeats-samples")
-    named = found.groupBy("core", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "lo")).alias("one"))
-    cores = named.groupBy("core").agg(F.sum("n").alias("total"), F.count_if(F.col("n") == 1).alias("single")).where("total > 1")
-    known = found.join(named.join(cores, "core"), ["core", "around"])
-    # One place stands for all equal surroundings, so others can be compared with them.
-    stands = (F.col("n") == 1) | ((F.col("single") > 0) & (F.col("one") == F.struct("key", "lo")))
-    marked = written(known.select("key", "lo", "hi", (F.col("n") > 1).alias("whole"), stands.alias("doubtful")), "repeats-marked")
-    windows = repeated_windows(texts, marked.where("doubtful"), length)
-    ranges = (marked.where("whole").select("key", "lo", "hi").union(windows).groupBy("key")
-              .agg(F.collect_list("lo").alias("lo"), F.collect_list("hi").alias("hi")))
+    marked = judged(samples(texts.where(F.length("text") >= length), length), "repeats")
+    settled = marked.where("whole").select("key", "lo", "hi")
+    for width in WIDTHS:
+        marked = judged(narrowed(texts, marked.where("doubtful"), length, width), f"repeats-{width}")
+        settled = settled.union(marked.where("whole").select("key", "lo", "hi"))
+    ranges = settled.groupBy("key").agg(F.collect_list("lo").alias("lo"), F.collect_list("hi").alias("hi"))
 
     def cut(batches):
         for rows in batches:

@@ -178,6 +178,13 @@ def test_words_sum_over_all_segmentations():
     assert np.exp(segmenter.log_scores([" ab"], p))[0, 0] == pytest.approx(.1 * .3 * .3 + .1 * .1 + .2 * .3)
 
 
+def test_long_runs_of_letters_are_scored_whole():
+    """Pieces of two letters at odd places, so that any cut at an even place would split one."""
+    segmenter, p = language_id.Segmenter([" ", "ab", "ba"]), np.array([[.5], [.25], [.125], [0], [1e-8]])
+    for n in (10, 31, 32, 500):
+        assert segmenter.log_scores([" " + "ab" * n], p)[0, 0] == pytest.approx(np.log(.5) + n * np.log(.25), abs=1e-6)
+
+
 def test_held_out_texts_are_identified_and_scored(spark, tiny):
     table = spark.read.parquet(os.path.join(tiny, "documents.parquet"))
     found = language_id.document_languages(spark, tiny).join(table, "doc_id").where("held_out").collect()
