@@ -127,13 +127,14 @@ def test_packing_is_gapless_and_holds_all_ids(docs, texts):
 
 
 def test_token_counts_come_from_the_files(spark, docs, texts, tmp_path):
-    folder = str(tmp_path / "flat")
-    order = token_files.write_token_files(docs, folder, tokens.word_vocabulary())
-    encoder = tokens.WordEncoder(tokens.word_vocabulary(), special_as_text=True)
+    docs.write.parquet(str(tmp_path / "docs"))
+    table, encoder = spark.read.parquet(str(tmp_path / "docs")), tokens.WordEncoder(tokens.word_vocabulary(), special_as_text=True)
     want = {i: len(b) // 4 for i, b in zip(texts, encoder.encode_all(texts.values()))}
-    for block in (64, 4096):
-        got = order.join(token_files.count_tokens(spark, folder, block_bytes=block), "ordinal")
-        assert {r.doc_id: r.n_tokens for r in got.collect()} == want
+    for per_file, block in ((7, 64), (1000, 4096)):
+        folder = str(tmp_path / f"flat-{per_file}")
+        places = token_files.write_token_files(table, folder, tokens.word_vocabulary(), per_file)
+        got = places.join(token_files.count_tokens(spark, folder, per_file, block), "row").collect()
+        assert len(got) == len(want) and {r.doc_id: r.n_tokens for r in got} == want
 
 
 def test_mix_comes_near_its_targets(docs, texts):
