@@ -217,6 +217,12 @@ def test_rare_words_have_states_of_their_own(spark):
     assert all(small[i].score == pytest.approx(large[i].score, rel=1e-4) for i in large)
 
 
+def test_drawn_blocks_are_not_gathered_for_a_broadcast(docs):
+    plan = mixing.mix(docs)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "block#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 @pytest.mark.parametrize("job", [set_join.similar_groups, repeated_text.without_repeats, exact_dedup.exact_groups, mixing.mix, license_scan.scan_licenses,
                                  lambda d: packing.pack_documents(d, tokens.word_vocabulary()), lambda d: hidden_markov.score_texts(d, F.lit(False)),
                                  lambda d: language_id.identify(d, language_id.train(d, language_id.vocabulary_file()))])
