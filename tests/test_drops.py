@@ -78,3 +78,16 @@ def test_refresh_from_csv_drops_takes_the_batch_from_the_path_below_the_folder_a
         f"{c.prefix}_2025-01-02_00-00-00" for c in RETAIL.values()}
     assert run(2) == first
     assert list_files(spark, f"{root}/warehouse/cleansed") == cleansed
+
+
+def test_many_folders_are_listed_in_few_tasks(spark):
+    root, context = tempfile.mkdtemp(prefix="martwright-list-"), spark.sparkContext
+    spark.range(40).selectExpr("id", "id AS folder").coalesce(1).write.partitionBy("folder").csv(f"{root}/in")
+    context.setJobGroup("listing", "")
+    try:
+        assert len(list_files(spark, f"{root}/in", "*.csv")) == 40
+        tracker = context.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+        assert max(s.numTasks for s in stages if s) <= 2 * context.defaultParallelism
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
