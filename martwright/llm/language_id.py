@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -188,6 +189,9 @@ def train(labelled: DataFrame, model_file: str, per_language: int = 5_000, passe
 class Identifier:
     """Applies a model to texts; remembers the scores of words it has seen."""
 
+    #: New words scored at a time; their pieces take far more memory than the words.
+    together = 10_000
+
     def __init__(self, model: LanguageModel, limit: int = 400_000):
         self.model, self.limit, self.segmenter = model, limit, Segmenter(model.pieces)
         self.place: dict[str, int] = {}
@@ -197,13 +201,18 @@ class Identifier:
         if len(self.place) > self.limit:
             self.place, self.scores = {}, self.scores[:0]
         place, known, languages = self.place, len(self.place), self.model.languages
-        words = [words_in(t or "") for t in texts]
-        at = [[place.setdefault(w, len(place)) for w in ws] for ws in words]
+        at, lettered = [], []
+        for text in texts:
+            words = words_in(text or "")
+            at.append(np.fromiter((place.setdefault(w, len(place)) for w in words), np.int32, len(words)))
+            lettered.append(any(c.isalpha() for w in words for c in w))
         if languages:
-            self.scores = np.vstack([self.scores, self.segmenter.log_scores(list(place)[known:], self.model.p)])
+            new = list(islice(place, known, None))
+            scored = [self.segmenter.log_scores(new[i:i + self.together], self.model.p) for i in range(0, len(new), self.together)]
+            self.scores = np.vstack([self.scores, *scored])
         pred, score = [], []
-        for ws, ids in zip(words, at):
-            if not languages or not any(c.isalpha() for w in ws for c in w):
+        for ids, letters in zip(at, lettered):
+            if not languages or not letters:
                 pred.append(UNKNOWN)
                 score.append(0.0)
                 continue
