@@ -218,7 +218,9 @@ def test_rare_words_have_states_of_their_own(spark):
 
 
 def test_drawn_blocks_are_not_gathered_for_a_broadcast(docs):
-    plan = mixing.mix(docs)._jdf.queryExecution().sparkPlan().toString()
+    mixed = mixing.mix(docs)
+    mixed.collect()
+    plan = mixed._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     joins = [line for line in plan.splitlines() if "Join" in line and "block#" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
 
