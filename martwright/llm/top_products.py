@@ -58,20 +58,27 @@ def best_of_block(q_ids, q, ids, v, axes, k: int, least: np.ndarray, head: int):
     """The ``k`` best candidates of each query in one block, as (query, id, score) arrays.
 
     The first ``head`` rotated components give a partial sum; the lengths of the
-    rests bound what can be missing.  Only pairs that can still reach the query's
-    ``least`` score get their exact whole-number product.
+    rests bound what can be missing.  Queries and candidates with a pair that can still
+    reach the query's ``least`` score get their exact whole-number products, all in
+    one matrix product; of these only scores that do reach it are sorted.
     """
     qr, vr = q @ axes, v @ axes
 
     def rest(m: np.ndarray) -> np.ndarray:
         return np.sqrt((m[:, head:] ** 2).sum(axis=1))
 
-    slack = 1e-9 * (1 + np.sqrt((q ** 2).sum(axis=1)) * np.sqrt((v ** 2).sum(axis=1)).max())
-    bound = qr[:, :head] @ vr[:, :head].T + np.outer(rest(qr), rest(vr))
-    i, j = np.nonzero((bound >= (least - slack)[:, None]) & (q_ids[:, None] != ids[None, :]))
-    score = np.empty(len(i), np.int64)
-    for s in range(0, len(i), 200_000):
-        score[s:s + 200_000] = np.einsum("ij,ij->i", q[i[s:s + 200_000]], v[j[s:s + 200_000]])
+    least = least - 1e-9 * (1 + np.sqrt((q ** 2).sum(axis=1)) * np.sqrt((v ** 2).sum(axis=1)).max())
+    near = qr[:, :head] @ vr[:, :head].T + np.outer(rest(qr), rest(vr)) >= least[:, None]
+    rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    score = q[rows] @ v[columns].T
+    other = q_ids[rows, None] != ids[columns]
+    keep = other & (score >= least[rows, None])
+    crowded = np.flatnonzero(np.count_nonzero(keep, axis=1) > k)
+    if len(crowded):
+        some = np.where(other[crowded], score[crowded], -np.inf)
+        keep[crowded] &= some >= np.partition(some, -k, axis=1)[:, -k, None]
+    i, j = np.nonzero(keep)
+    score, i, j = score[i, j].astype(np.int64), rows[i], columns[j]
     order = np.lexsort((ids[j], -score, i))
     i, j, score = i[order], j[order], score[order]
     first = np.searchsorted(i, i)

@@ -110,6 +110,16 @@ def test_top_products_match_brute_force(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_a_block_returns_only_products_that_reach_the_score_to_beat():
+    q, v = np.floor(RNG.normal(size=(20, 8)) * 256), np.floor(RNG.normal(size=(400, 8)) * 256)
+    q_ids, ids = np.arange(20), np.arange(400)
+    product = np.where(q_ids[:, None] != ids, q @ v.T, -np.inf)
+    least = np.sort(product, axis=1)[:, -3]
+    found = top_products.best_of_block(q_ids, q, ids, v, np.eye(8), 5, least, head=1)
+    want = [(i, j, int(product[i, j])) for i in q_ids for j in np.argsort(-product[i], kind="stable")[:5] if product[i, j] >= least[i]]
+    assert list(zip(*found)) == want
+
+
 def test_packing_is_gapless_and_holds_all_ids(docs, texts):
     from tokenizers import Tokenizer
 
