@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.work import text_or_empty, written
@@ -21,47 +24,64 @@ def words_of(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "replace").lower().split(), END]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers of four bytes with all lowest bytes first, then all next ones, so that small numbers compress well."""
+    return numbers.astype("<i4").view("u1").reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "u1").reshape(4, -1).T.copy().view("<i4")[:, 0]
+
+
 def encode(texts: DataFrame, buckets: int, most: int) -> DataFrame:
-    """Texts in parts of about ``most`` tokens, as numbers of their part's own words, and the words of each part by bucket.
+    """Texts in parts of at most about ``most`` tokens, as numbers of their part's own words, and the words of each part by bucket.
 
-    Rows with ``bucket`` -1 are texts.  Each part has one more row for every bucket: its
-    words there, one a line, and how often texts to learn from hold them.  Words are
-    numbered in the order of these rows.
+    Rows without a ``bucket`` are texts.  Each part has one more row for every bucket: its
+    words there, one a line and the most frequent first, and how often texts to learn from
+    hold them.  Word i of bucket b has the number i * buckets + b.
     """
-    def numbered(place: dict, texts: list, learned: list):
-        words, bucket = list(place), np.fromiter((zlib.crc32(w) % buckets for w in place), int, len(place))
-        order = np.argsort(bucket, kind="stable")
-        number, part = np.argsort(order).astype("<i4"), int(texts[0][0])
-        times = np.bincount(np.concatenate(learned), minlength=len(words))[order] if learned else np.zeros(len(words), int)
+    def counted(texts: list, n: int) -> np.ndarray:
+        return sum((np.bincount(np.concatenate(texts[i:i + 1000]), minlength=n) for i in range(0, len(texts), 1000)), np.zeros(n, int))
+
+    def numbered(place: dict, texts: list):
+        words, part = list(place), int(texts[0][0])
+        learned = counted([at for _, _, held, at in texts if not held], len(words))
+        bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), int, len(words))
+        order = np.lexsort((-learned, bucket))
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        rows = [(part, -1, row, doc, held, number[at].tobytes(), None) for row, doc, held, at in texts]
-        rows += [(part, b, None, None, None, b"\n".join(words[i] for i in order[x:y]), times[x:y].astype("<i8").tobytes())
-                 for b, (x, y) in enumerate(zip(ends, ends[1:]))]
-        for i in range(0, len(rows), 1000):
-            yield pd.DataFrame(rows[i:i + 1000], columns=["part", "bucket", "row", "doc_id", "held_out", "data", "times"]).astype({"row": "Int64"})
+        number = np.empty(len(words), "<i4")
+        number[order] = (np.arange(len(words)) - ends[bucket[order]]) * buckets + bucket[order]
+        yield pd.DataFrame([(part, b, None, None, b"\n".join(words[i] for i in order[x:y]), learned[order[x:y]].astype("<i8").tobytes())
+                            for b, (x, y) in enumerate(zip(ends, ends[1:]))], columns=columns)
+        for i in range(0, len(texts), 1000):
+            yield pd.DataFrame([(part, None, doc, held, packed(number[at]), None) for _, doc, held, at in texts[i:i + 1000]], columns=columns).astype({"bucket": "Int32"})
+
+    def numbers() -> dict:
+        """Gives each new word the next number."""
+        place = defaultdict()
+        place.default_factory = place.__len__
+        return place
 
     def to_parts(batches):
-        place, held_texts, learned, n = {}, [], [], 0
+        place, found, n = numbers(), [], 0
         for rows in batches:
             for row, doc, held, text in zip(rows["row"], rows["doc_id"], rows["held_out"], rows["text"]):
                 words = words_of(text)
-                at = np.fromiter((place.setdefault(w, len(place)) for w in words), "<i4", len(words))
-                held_texts.append((row, doc, held, at))
-                if not held:
-                    learned.append(at)
-                n += len(at)
+                found.append((row, doc, held, np.fromiter(map(place.__getitem__, words), "<i4", len(words))))
+                n += len(words)
                 if n >= most:
-                    yield from numbered(place, held_texts, learned)
-                    place, held_texts, learned, n = {}, [], [], 0
-        if held_texts:
-            yield from numbered(place, held_texts, learned)
+                    yield from numbered(place, found)
+                    place, found, n = numbers(), [], 0
+        if found:
+            yield from numbered(place, found)
 
-    return texts.mapInPandas(to_parts, "part long, bucket int, row long, doc_id string, held_out boolean, data binary, times binary")
+    columns = ["part", "bucket", "doc_id", "held_out", "data", "times"]
+    return texts.mapInPandas(to_parts, "part long, bucket int, doc_id string, held_out boolean, data binary, times binary")
 
 
-#: What parts and buckets exchange: the places of a part's words in their bucket, their counts over
-#: all parts, their expected counts in each state, and the sums over all words.
-EXCHANGED = "part long, bucket int, at binary, n binary, uses binary, sums binary"
+#: One row for each bucket: its words' counts and expected counts in each state, the sums over the words of
+#: all buckets, and the places here of each part's words, as pairs of part and number of words, and ``at``.
+WORDS = "bucket int, parts binary, at binary, n binary, uses binary, sums binary"
 
 
 def leanings(words: list[bytes], states: int, seed: int) -> np.ndarray:
@@ -73,7 +93,7 @@ def leanings(words: list[bytes], states: int, seed: int) -> np.ndarray:
 
 
 def placed_words(encoded: DataFrame, states: int, seed: int) -> DataFrame:
-    """Each part's words with their counts over all parts and first uses; ``total`` and ``distinct`` are those of the bucket."""
+    """The words of each bucket with their counts over all parts and first uses; ``total`` and ``distinct`` are those of the bucket."""
     def merged(rows):
         rows = rows.sort_values("part")
         lists = [bytes(b).split(b"\n") if b else [] for b in rows["data"]]
@@ -83,11 +103,18 @@ def placed_words(encoded: DataFrame, states: int, seed: int) -> DataFrame:
         for a, times in zip(at, rows["times"]):
             n[a] += np.frombuffer(times, "<i8")
         uses = (n + 0.1)[:, None] * leanings(sorted(place), states, seed) / states
-        return pd.DataFrame({"part": rows["part"], "bucket": rows["bucket"], "at": [a.tobytes() for a in at], "n": [n[a].tobytes() for a in at],
-                             "uses": [uses[a].astype("<f4").tobytes() for a in at], "total": n.sum(), "distinct": np.count_nonzero(n)})
+        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "parts": np.column_stack([rows["part"], [len(a) for a in at]]).astype("<i8").tobytes(),
+                             "at": packed(np.concatenate(at)), "n": n.tobytes(), "uses": uses.astype("<f4").tobytes(),
+                             "total": n.sum(), "distinct": np.count_nonzero(n)})
 
     return (encoded.where("bucket >= 0").select("part", "bucket", "data", "times").groupBy("bucket")
-            .applyInPandas(merged, "part long, bucket int, at binary, n binary, uses binary, total long, distinct long"))
+            .applyInPandas(merged, "bucket int, parts binary, at binary, n binary, uses binary, total long, distinct long"))
+
+
+def by_part(parts: bytes, at: bytes) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part and the places of its words in a bucket."""
+    parts, at = np.frombuffer(parts, "<i8").reshape(-1, 2), unpacked(at)
+    return zip(parts[:, 0].tolist(), np.split(at, np.cumsum(parts[:-1, 1])))
 
 
 class HiddenMarkov:
@@ -115,55 +142,61 @@ class HiddenMarkov:
         return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / (whole + unseen * total))
 
     @staticmethod
-    def blocks(texts: list[np.ndarray], cells: int = 400_000):
-        """Texts of like length together, longest first, each block as (places, steps x texts, texts alive at each step)."""
+    def blocks(texts: list[np.ndarray], cells: int = 700_000):
+        """Texts of like length together, longest first, each block as (places, words of all texts step by step, where steps begin and end)."""
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
         while order:
             n = max(1, cells // max(1, len(texts[order[0]])))
             at, order = order[:n], order[n:]
             lengths = np.array([len(texts[i]) for i in at])
-            grid = np.zeros((lengths[0], len(at)), np.int32)
+            ends = np.concatenate([[0], np.cumsum(np.searchsorted(-lengths, -np.arange(lengths[0]), side="left"))])
+            symbols = np.empty(ends[-1], np.int32)
             for k, i in enumerate(at):
-                grid[:lengths[k], k] = texts[i]
-            yield at, grid, np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
-
-    def forward(self, grid: np.ndarray, alive: np.ndarray, keep: bool = False):
-        """Natural log likelihoods by scaled recursion; with ``keep`` also the scaled states of each step."""
-        total, state, kept = np.zeros(grid.shape[1]), None, []
-        for t, n in enumerate(alive):
-            now = self.emit[grid[t, :n]] * (self.start if state is None else state[:n] @ self.move)
-            scale = now.sum(axis=1)
-            state = now / scale[:, None]
-            total[:n] += np.log(scale)
-            if keep:
-                kept.append((state, scale))
-        return total, kept
+                symbols[ends[:lengths[k]] + k] = texts[i]
+            yield at, symbols, ends
+
+    def emitted(self, symbols: np.ndarray) -> np.ndarray:
+        """The probability of each word in each state, a row for each state."""
+        return self.emit.take(symbols, axis=0).T.astype(float, order="C")
+
+    def forward(self, symbols: np.ndarray, ends: np.ndarray, kept: list[np.ndarray] | None = None) -> np.ndarray:
+        """The probability of each word after those before it, by scaled recursion; the scaled states of each step go to ``kept``."""
+        scales, now, ends = np.empty(len(symbols)), None, ends.tolist()
+        for x, y in zip(ends, ends[1:]):
+            before, now = now, self.emitted(symbols[x:y])
+            now *= self.start[:, None] if before is None else self.move.T @ before[:, :y - x]
+            now /= now.sum(axis=0, out=scales[x:y])
+            if kept is not None:
+                kept.append(now.astype("f4"))
+        return scales
 
     def log10_likelihood(self, texts: list[np.ndarray]) -> np.ndarray:
         out = np.zeros(len(texts))
-        for at, grid, alive in self.blocks(texts):
-            out[at] = self.forward(grid, alive)[0] / np.log(10)
+        for at, symbols, ends in self.blocks(texts):
+            text = np.arange(len(symbols)) - np.repeat(ends[:-1], np.diff(ends))
+            out[at] = np.bincount(text, np.log10(self.forward(symbols, ends)), len(at))
         return out
 
     def add_uses(self, texts: list[np.ndarray], start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> None:
-        """Add the expected counts of ``texts`` to the three arrays."""
-        for _, grid, alive in self.blocks(texts):
-            _, kept = self.forward(grid, alive, keep=True)
-            after = np.ones((grid.shape[1], len(self.start)))
-            symbols, chances = [], []
-            for t in range(len(alive) - 1, -1, -1):
-                n, (state, scale) = alive[t], kept[t]
-                chance = state * after[:n]
-                symbols.append(grid[t, :n])
-                chances.append(chance)
+        """Add the expected counts of ``texts`` to the three arrays; ``emit`` has a row for each state."""
+        for _, symbols, ends in self.blocks(texts):
+            kept, moved = [], np.zeros(move.shape)
+            scales = self.forward(symbols, ends, kept)
+            after, chances = np.ones((len(self.start), ends[1])), np.empty((len(self.start), len(symbols)), "f4")
+            for t in range(len(kept) - 1, -1, -1):
+                x, y = ends[t], ends[t + 1]
+                now = after[:, :y - x]
+                np.multiply(kept.pop(), now, out=chances[:, x:y], casting="same_kind")
                 if t:
-                    ahead = self.emit[grid[t, :n]] * after[:n] / scale[:, None]
-                    move += kept[t - 1][0][:n].T @ ahead * self.move
-                    after[:n] = ahead @ self.move.T
-            start += chances[-1].sum(axis=0)
-            symbols, chances = np.concatenate(symbols), np.concatenate(chances)
-            for k in range(len(self.start)):
-                emit[:, k] += np.bincount(symbols, chances[:, k], len(emit))
+                    ahead = self.emitted(symbols[x:y])
+                    ahead *= now
+                    ahead /= scales[x:y]
+                    moved += kept[-1][:, :y - x] @ ahead.T
+                    now[:] = self.move @ ahead
+            move += moved * self.move
+            start += chances[:, :ends[1]].sum(axis=1, dtype=float)
+            for of_state, chance in zip(emit, chances):
+                of_state += np.bincount(symbols, chance, len(of_state))
 
 
 def smoothed(n: np.ndarray | int, total: int, distinct: int) -> np.ndarray:
@@ -171,13 +204,42 @@ def smoothed(n: np.ndarray | int, total: int, distinct: int) -> np.ndarray:
     return (n + 0.1) / (total + 0.1 * (distinct + 1))
 
 
-def model_of(words: pd.DataFrame, total: int, distinct: int) -> tuple[HiddenMarkov, np.ndarray]:
-    """The model for the words of one part, and their counts."""
-    words = words.sort_values("bucket")
-    n = np.frombuffer(b"".join(words["n"]), "<i8")
-    uses = np.frombuffer(b"".join(words["uses"]), "<f4").reshape(len(n), -1)
-    sums = np.frombuffer(words["sums"].iloc[0]).reshape(-1, uses.shape[1])
-    return HiddenMarkov.from_uses(sums, uses, smoothed(n, total, distinct), smoothed(0, total, distinct)), n
+def with_words(texts: DataFrame, words: DataFrame, total: int, distinct: int) -> GroupedData:
+    """The texts of each part, and before them the probabilities and counts of its own words, a row for each bucket."""
+    def deal(batches):
+        for rows in batches:
+            for row in rows.itertuples():
+                n, sums = np.frombuffer(row.n, "<i8"), np.frombuffer(row.sums)
+                states = int(np.sqrt(len(sums) + 1)) - 1
+                model = HiddenMarkov.from_uses(sums.reshape(-1, states), np.frombuffer(row.uses, "<f4").reshape(-1, states), smoothed(n, total, distinct), smoothed(0, total, distinct))
+                emit, moves = model.emit.astype("<f4"), np.vstack([model.start, model.move]).tobytes()
+                for part, at in by_part(row.parts, row.at):
+                    yield pd.DataFrame({"part": [part], "bucket": row.bucket, "data": emit[at].tobytes(), "n": n[at].tobytes(), "moves": moves})
+
+    dealt = words.mapInPandas(deal, "part long, bucket int, data binary, n binary, moves binary")
+    return (dealt.unionByName(texts, allowMissingColumns=True).repartition("part")
+            .sortWithinPartitions("part", F.col("bucket").asc_nulls_last()).groupBy("part"))
+
+
+def opened(batches: Iterator[pd.DataFrame]) -> tuple[HiddenMarkov, np.ndarray, list[int], Iterator[pd.DataFrame]]:
+    """From the rows of a part: the model for its words, their counts, how many each bucket has, and the texts, some at a time."""
+    words = []
+    for rows in batches:
+        texts = rows["bucket"].isna()
+        words.append(rows[~texts])
+        if texts.any():
+            batches = chain([rows[texts]], batches)
+            break
+    words = pd.concat(words)
+    n = [np.frombuffer(b, "<i8") for b in words["n"]]
+    sizes, moves = [len(x) for x in n], np.frombuffer(words["moves"].iloc[0])
+    states = int(np.sqrt(len(moves)))
+    moves = moves.reshape(-1, states)
+    counts, emit = np.zeros(max(sizes) * len(n), "<i8"), np.ones((max(sizes) * len(n), states), "<f4")
+    for b, (size, data) in enumerate(zip(sizes, words["data"])):
+        counts[b::len(n)][:size] = n[b]
+        emit[b::len(n)][:size] = np.frombuffer(data, "<f4").reshape(-1, states)
+    return HiddenMarkov(moves[0], moves[1:], emit), counts, sizes, batches
 
 
 def train(texts: DataFrame, words: DataFrame, spent: DataFrame, total: int, distinct: int, states: int, passes: int, longest: int = 50_000) -> DataFrame:
@@ -187,36 +249,37 @@ def train(texts: DataFrame, words: DataFrame, spent: DataFrame, total: int, dist
     bounds the memory of a pass.  ``spent`` is the written table behind ``words``,
     removed like that of each pass once the next one is complete.
     """
-    def learn(texts, words):
-        words = words.sort_values("bucket")
-        model, n = model_of(words, total, distinct)
-        start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((len(n), states))
-        learned = [np.frombuffer(b, "<i4") for b in texts["data"][~texts["held_out"].astype(bool)]]
-        model.add_uses([t[i:i + longest] for t in learned for i in range(0, len(t), longest)], start, move, emit)
-        ends = np.cumsum([0, *(len(a) // 4 for a in words["at"])])
-        return words.assign(uses=[emit[x:y].astype("<f4").tobytes() for x, y in zip(ends, ends[1:])],
-                            sums=np.vstack([start, move, emit.sum(axis=0)]).tobytes())
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, counts, sizes, texts = opened(batches)
+        part, start, move, emit = None, np.zeros(states), np.zeros((states, states)), np.zeros((states, len(counts)))
+        for rows in texts:
+            part = rows["part"].iloc[0]
+            learned = [unpacked(b) for b in rows["data"][~rows["held_out"].astype(bool)]]
+            model.add_uses([t[i:i + longest] for t in learned for i in range(0, len(t), longest)], start, move, emit)
+        sums = np.vstack([start, move, emit.sum(axis=1)]).tobytes()
+        for b, size in enumerate(sizes):
+            yield pd.DataFrame({"part": [part], "bucket": b, "uses": emit[:, b::len(sizes)][:, :size].T.astype("<f4").tobytes(), "sums": sums})
 
     def add(rows):
-        rows = rows.sort_values("part")
-        at = [np.frombuffer(a, "<i4") for a in rows["at"]]
-        table = np.zeros((max((a.max() + 1 for a in at if len(a)), default=0), states))
-        for a, uses in zip(at, rows["uses"]):
-            table[a] += np.frombuffer(uses, "<f4").reshape(-1, states)
-        sums = sum(np.frombuffer(b) for b in rows["sums"])
-        return rows.assign(uses=[table[a].astype("<f4").tobytes() for a in at], sums=sums.tobytes())
+        words, used = rows[rows["part"].isna()].iloc[0], rows[rows["part"].notna()].sort_values("part")
+        table = np.zeros((len(words["n"]) // 8, states))
+        for (_, at), uses in zip(by_part(words["parts"], words["at"]), used["uses"]):
+            table[at] += np.frombuffer(uses, "<f4").reshape(-1, states)
+        sums = sum(np.frombuffer(b) for b in used["sums"])
+        return pd.DataFrame([{**words[["bucket", "parts", "at", "n"]], "uses": table.astype("<f4").tobytes(), "sums": sums.tobytes()}])
 
     for _ in range(passes):
-        used = texts.select("part", "held_out", "data").groupBy("part").cogroup(words.groupBy("part")).applyInPandas(learn, EXCHANGED)
-        words = spent = written(used.groupBy("bucket").applyInPandas(add, EXCHANGED), "markov-words", (spent,))
+        used = with_words(texts, words, total, distinct).applyInPandas(learn, "part long, bucket int, uses binary, sums binary")
+        added = used.unionByName(words.select("bucket", "parts", "at", "n"), allowMissingColumns=True).groupBy("bucket").applyInPandas(add, WORDS)
+        words = spent = written(added, "markov-words", (spent,))
     return words
 
 
-def score_texts(docs: DataFrame, held_out: Column, states: int = 8, passes: int = 4, part: int = 4_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, states: int = 8, passes: int = 4, part: int = 10_000_000) -> DataFrame:
     """Score whole texts with a model learned from those that are not ``held_out``.
 
     Every word of the training texts has probabilities of its own in each state.
-    They are kept in a table dealt over buckets, and parts of about ``part`` tokens get
+    They are kept in a table dealt over buckets, and parts of at most about ``part`` tokens get
     those of their own words, so the model grows with the input and no task or
     driver holds all of it.  Returns one row per input row: ``doc_id``,
     ``held_out``, ``n_tokens`` (the end included), ``n_known`` (seen in training),
@@ -224,27 +287,29 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = 8, passes: int
     ``score``, the model's log10 probability.  A NULL text is an empty one: its end
     alone.  Without any training text every word is unseen.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty("text").alias("text"))
-    # A bucket holds its words once for every part, so buckets grow in number with the parts.
-    buckets = 16 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // (10 * part)
-    encoded = written(encode(texts, buckets, part), "markov-texts")
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    # Few large parts repeat fewer words than many small ones, but every core should get one.
+    texts = (docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, 1 + size // (5 * part)))
+             .select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_or_empty("text").alias("text")))
+    # A bucket holds places of its words for every part, so buckets grow in number with the parts.
+    encoded = written(encode(texts, 16 + size // (4 * part), part), "markov-texts")
     words = placed = written(placed_words(encoded, states, seed=1), "markov-words")
-    size = (words.groupBy("bucket").agg(F.first("total").alias("total"), F.first("distinct").alias("distinct"))
-            .agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"), F.coalesce(F.sum("distinct"), F.lit(0)).alias("distinct")).first())
-    total, distinct = size.total, size.distinct
+    total, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     first = np.vstack([np.zeros(states), HiddenMarkov.initial(np.ones(1), states, 1).move * 1e6, np.full(states, total / states)])
-    words = words.select("part", "bucket", "at", "n", "uses", F.lit(first.tobytes()).alias("sums"))
-    texts = encoded.where("bucket = -1").select("part", "doc_id", "held_out", "data")
+    words = words.select("bucket", "parts", "at", "n", "uses", F.lit(first.tobytes()).alias("sums"))
+    texts = encoded.where("bucket IS NULL").select("part", "doc_id", "held_out", "data")
     words = train(texts, words, placed, total, distinct, states, passes)
 
-    def score(texts, words):
-        model, n = model_of(words, total, distinct)
-        base, symbols = np.log10(smoothed(n, total, distinct)), [np.frombuffer(b, "<i4") for b in texts["data"]]
-        return pd.DataFrame({"doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": [len(t) for t in symbols],
-                             "n_known": [np.count_nonzero(n[t]) for t in symbols], "train_tokens": total,
-                             "base_score": [base[t].sum() for t in symbols], "score": model.log10_likelihood(symbols)})
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, n, _, texts = opened(batches)
+        base = np.log10(smoothed(n, total, distinct))
+        for rows in texts:
+            symbols = [unpacked(b) for b in rows["data"]]
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "held_out": rows["held_out"], "n_tokens": [len(t) for t in symbols],
+                                "n_known": [np.count_nonzero(n[t]) for t in symbols], "train_tokens": total,
+                                "base_score": [base[t].sum() for t in symbols], "score": model.log10_likelihood(symbols)})
 
-    scored = texts.groupBy("part").cogroup(words.groupBy("part")).applyInPandas(
+    scored = with_words(texts, words, total, distinct).applyInPandas(
         score, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 

@@ -32,3 +32,19 @@ def test_counts_match_a_plain_loop_and_scores_no_setting(spark):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(known[w] > 0 for w in found), total)
         assert row.base_score == pytest.approx(base)
         assert row.score == pytest.approx(many[i].score, rel=1e-5)
+
+
+def test_words_are_kept_once_however_many_parts_hold_them(spark, monkeypatch):
+    sizes, write = [], hidden_markov.written
+
+    def written(df, job, spent=()):
+        out = write(df, job, spent)
+        if job == "markov-words":
+            sizes.append(out.agg(F.sum(F.length("uses"))).first()[0])
+        return out
+
+    monkeypatch.setattr(hidden_markov, "written", written)
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    assert hidden_markov.score_texts(docs, F.lit(False), states=3, passes=2, part=100).count() == len(TEXTS)
+    words = {w for t in TEXTS for w in [*(t or "").lower().split(), None]}
+    assert sizes == [len(words) * 3 * 4] * 3
